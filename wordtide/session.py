@@ -46,3 +46,15 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise scan and parse its largest input twice
+    (for an aggregate and for the rows joined back to it).  The copy lives on
+    shared storage, so a lost executor does not force a recompute from the
+    raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
