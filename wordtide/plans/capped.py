@@ -1,0 +1,192 @@
+"""The id gate with a per-batch token cap, as the original stream applied it.
+
+With a cap, a batch considers only the first ``cap`` tokens (in arrival
+order) of posts above the mark, and only those tokens raise the mark, so
+each mark depends on which tokens the previous batch kept.
+
+The plan avoids a sequential pass in the common case.  Start from the
+uncapped marks; a batch keeps them exactly when the first token of its
+highest candidate post falls within the cap (always true for newest-first
+listings).  Boards where every batch passes that check are finished with
+one windowed ``row_number() <= cap``.  For the remaining boards the exact
+marks are found by fixpoint iteration over one row per board batch:
+
+* each batch is summarised by a small step function ``m -> mark after``
+  (one entry per distinct post of the batch, computed per batch group);
+* all batches are evaluated in parallel from the current guess of their
+  incoming mark, and the results are shifted to the next batch;
+* the guesses are exact for one more batch after every round, and the loop
+  stops when nothing changes, which is the unique solution.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wordtide.operators import gate as gt
+from wordtide.operators import keywords as kw
+from wordtide.plans import forum, relay
+from wordtide.session import materialize
+from wordtide.sources.tables import read_table
+
+DEFAULT_CAP = 1000
+MAX_ROUNDS = 100_000
+
+
+def _summary_schema(batch_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("source", T.StringType()),
+        T.StructField("batch", batch_type),
+        T.StructField("q", T.LongType()),
+        T.StructField("g", T.LongType()),
+    ])
+
+
+def batch_step_functions(tokens: DataFrame, order_cols: Sequence[str], cap: int) -> DataFrame:
+    """Per (source, batch): rows ``(q, g)`` describing the batch's mark update.
+
+    For an incoming mark ``m`` below post ``q`` (and at or above the next
+    smaller post of the batch) the batch keeps the first ``cap`` tokens of
+    posts ``>= q``; ``g`` is the largest post among them.  A batch group is
+    one poll of one board, so the group size is bounded by a page.
+    """
+    schema = _summary_schema(tokens.schema["batch"].dataType)
+    order = list(order_cols)
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        posts = pdf["post_id"].to_numpy(dtype=np.int64)
+        qs = np.unique(posts)
+        gs = np.empty(len(qs), dtype=np.int64)
+        for j, q in enumerate(qs):
+            kept = posts[np.flatnonzero(posts >= q)[:cap]]
+            gs[j] = kept.max()
+        return pd.DataFrame({"source": pdf["source"].iloc[0], "batch": pdf["batch"].iloc[0], "q": qs, "g": gs})
+
+    return (tokens.select("source", "batch", "post_id", *order)
+            .groupBy("source", "batch").applyInPandas(summarise, schema))
+
+
+def _exact_marks(spark: SparkSession, tokens: DataFrame, guess: DataFrame, order_cols: Sequence[str],
+                 cap: int) -> DataFrame:
+    """Exact capped ``mark_before`` per (source, batch) by fixpoint iteration."""
+    steps = (batch_step_functions(tokens, order_cols, cap)
+             .groupBy("source", "batch")
+             .agg(F.sort_array(F.collect_list(F.struct("q", "g"))).alias("fn")))
+    w = Window.partitionBy("source").orderBy("batch")
+    state = materialize(guess.join(steps, ["source", "batch"], "left")
+                        .withColumn("next_batch", F.lead("batch").over(w))
+                        .withColumn("is_first", F.row_number().over(w) == 1)
+                        .select("source", "batch", "next_batch", "is_first", "start", "fn",
+                                F.col("mark_before").alias("c")))
+    for _ in range(MAX_ROUNDS):
+        hit = F.get(F.filter("fn", lambda e: e["q"] > F.col("c")), 0)["g"]
+        after = F.greatest(F.col("c"), F.coalesce(hit, F.col("c")))
+        shifted = state.select("source", F.col("next_batch").alias("batch"), after.alias("c_new"))
+        nxt = (state.join(shifted, ["source", "batch"], "left")
+               .withColumn("c_new", F.when(F.col("is_first"), F.col("start")).otherwise(F.col("c_new"))))
+        nxt = materialize(nxt)
+        changed = nxt.where(F.col("c_new") != F.col("c")).limit(1).count()
+        state = nxt.drop("c").withColumnRenamed("c_new", "c")
+        if not changed:
+            break
+    return state.select("source", "batch", F.col("c").alias("mark_before"))
+
+
+def capped_gate(spark: SparkSession, tokens: DataFrame, batch_col: str, order_cols: Sequence[str],
+                cap: int = DEFAULT_CAP, start_marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Kept tokens and marks of the capped gate.
+
+    ``tokens`` hold every word position of every post record (stop words
+    and empty words included): ``source, <batch_col>, post_id`` and the
+    ``order_cols`` giving arrival order within a batch.  Returns
+    ``(kept_tokens, marks)`` where marks have ``source, <batch_col>,
+    mark_before, mark_after``.
+    """
+    toks = tokens.withColumnRenamed(batch_col, "batch")
+    maxima = toks.groupBy("source", "batch").agg(F.max("post_id").alias("batch_max"))
+    uncapped = gt.running_marks(maxima, "batch", start_marks)
+    start = (start_marks.select("source", F.col("mark").alias("start")) if start_marks is not None
+             else None)
+
+    cand = gt.join_marks(toks, uncapped, "batch").where(F.col("post_id") > F.col("mark_before"))
+    per_batch = Window.partitionBy("source", "batch")
+    ranked = (cand.withColumn("rn", F.row_number().over(per_batch.orderBy(*order_cols)))
+              .withColumn("top", F.max("post_id").over(per_batch)))
+    ranked = materialize(ranked)
+    check = (ranked.groupBy("source", "batch")
+             .agg(F.min(F.when(F.col("post_id") == F.col("top"), F.col("rn"))).alias("top_rank")))
+    failing = check.where(F.col("top_rank") > cap).select("source").distinct()
+
+    good_kept = ranked.join(failing, "source", "left_anti").where(F.col("rn") <= cap)
+    good_marks = uncapped.join(failing, "source", "left_anti").select("source", "batch", "mark_before")
+    if failing.limit(1).count() == 0:
+        kept, marks = good_kept, good_marks
+    else:
+        bad_toks = toks.join(F.broadcast(failing), "source", "left_semi")
+        guess = uncapped.join(F.broadcast(failing), "source", "left_semi").select("source", "batch", "mark_before")
+        if start is not None:
+            guess = guess.join(start, "source", "left")
+        else:
+            guess = guess.withColumn("start", F.lit(0).cast("bigint"))
+        guess = guess.withColumn("start", F.coalesce("start", F.lit(0)).cast("bigint"))
+        exact = _exact_marks(spark, bad_toks, guess, order_cols, cap)
+        bad_cand = (bad_toks.join(exact, ["source", "batch"]).where(F.col("post_id") > F.col("mark_before"))
+                    .withColumn("rn", F.row_number().over(per_batch.orderBy(*order_cols))))
+        kept = good_kept.unionByName(bad_cand.where(F.col("rn") <= cap), allowMissingColumns=True)
+        marks = good_marks.unionByName(exact)
+    kept_max = kept.groupBy("source", "batch").agg(F.max("post_id").alias("kept_max"))
+    marks = (marks.join(kept_max, ["source", "batch"], "left")
+             .withColumn("mark_after", F.greatest("mark_before", F.coalesce("kept_max", F.lit(0))).cast("bigint"))
+             .drop("kept_max"))
+    return kept.withColumnRenamed("batch", batch_col), marks.withColumnRenamed("batch", batch_col)
+
+
+def capped_forum_run(pages: DataFrame, boards: DataFrame, noise: Sequence[str], stop_words,
+                     cap: int = DEFAULT_CAP) -> tuple[DataFrame, DataFrame]:
+    """Capped forum keywords (``source, batch_id, post_id, word``) and marks."""
+    spark = pages.sparkSession
+    records = materialize(kw.with_word_count(forum.page_records(pages, boards)))
+    tokens = kw.explode_words(records.where(F.col("n_words") > 0), noise)
+    kept, marks = capped_gate(spark, tokens, "batch_id", ["snapshot_id", "line_no", "pos"], cap)
+    rows = (kw.drop_stop_words(kept, stop_words)
+            .groupBy("source", "post_id", "word").agg(F.min("batch_id").alias("batch_id"))
+            .select(*forum.KEYWORD_COLUMNS))
+    return rows, marks
+
+
+def capped_relay_run(records: DataFrame, boards: DataFrame, noise: Sequence[str], stop_words,
+                     cap: int = DEFAULT_CAP, batch_s: int = relay.BATCH_S) -> tuple[DataFrame, DataFrame]:
+    """Capped relay keywords (``source, batch_start, post_id, word``) and marks."""
+    spark = records.sparkSession
+    entries = relay.routed_entries(records, boards, batch_s)
+    posts = materialize(kw.with_word_count(relay.relay_posts(entries).select(
+        "record_id", "received_at", "batch_start", "source", "post_id", "title")))
+    tokens = kw.explode_words(posts.where(F.col("n_words") > 0), noise)
+    kept, marks = capped_gate(spark, tokens, "batch_start", ["record_id", "pos"], cap)
+    rows = (kw.drop_stop_words(kept, stop_words)
+            .groupBy("source", "post_id", "word").agg(F.min("batch_start").alias("batch_start"))
+            .select(*relay.RELAY_KEYWORD_COLUMNS))
+    return rows, marks
+
+
+def forum_keywords_capped_query(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+    pages = read_table(spark, tables_dir, "page_snapshots")
+    boards = read_table(spark, tables_dir, "boards")
+    noise = kw.noise_list(read_table(spark, tables_dir, "noise_terms"))
+    stop = read_table(spark, tables_dir, "stop_words")
+    return capped_forum_run(pages, boards, noise, stop, cap)[0]
+
+
+def relay_keywords_capped_query(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+    records = read_table(spark, tables_dir, "relay_records")
+    boards = read_table(spark, tables_dir, "boards")
+    noise = kw.noise_list(read_table(spark, tables_dir, "noise_terms"))
+    stop = read_table(spark, tables_dir, "stop_words")
+    return capped_relay_run(records, boards, noise, stop, cap)[0]

@@ -164,14 +164,14 @@ def keyword_documents(spark: SparkSession, keywords: DataFrame, time_col: str) -
                            *[c for c in keywords.columns if c in ("batch_id", "batch_start")])
 
 
-def _timed_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timed_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = forum_run_from_dir(spark, tables_dir)
     times = batch_times(read_table(spark, tables_dir, "page_snapshots"))
     return run.keywords.join(times, ["source", "batch_id"], "inner")
 
 
 def forum_keyword_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = keyword_documents(spark, _timed_keywords(spark, tables_dir), "batch_at")
+    docs = keyword_documents(spark, timed_keywords(spark, tables_dir), "batch_at")
     return docs.select("doc_id", "source", "post_id", "word", "body")
 
 
@@ -183,7 +183,7 @@ def write_forum_documents(spark: SparkSession, tables_dir: str, output_path: str
 
 
 def keyword_index_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = keyword_documents(spark, _timed_keywords(spark, tables_dir), "batch_at")
+    docs = keyword_documents(spark, timed_keywords(spark, tables_dir), "batch_at")
     return upsert_twice(spark, docs, scratch_path(spark, "keyword-index"), "doc_id", "batch_id",
                         "first_batch_id", ["source", "post_id", "word", "body"])
 
@@ -232,14 +232,14 @@ def keyword_running_counts_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def hourly_top_keywords_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    kws = _timed_keywords(spark, tables_dir)
+    kws = timed_keywords(spark, tables_dir)
     per = kws.groupBy("source", hour_of("batch_at").alias("hour"), "word").agg(F.count(F.lit(1)).alias("n_posts"))
     return (top_k(per, ["source", "hour"], [F.col("n_posts").desc(), F.col("word").asc()], k)
             .select("source", "hour", "rank", "word", "n_posts"))
 
 
 def keyword_first_seen_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kws = _timed_keywords(spark, tables_dir)
+    kws = timed_keywords(spark, tables_dir)
     first = F.min_by(F.struct("batch_at", "post_id"), F.struct("batch_at", "post_id"))
     return (kws.groupBy("source", "word")
             .agg(first.alias("f"), F.count(F.lit(1)).alias("n_posts"))
@@ -264,7 +264,7 @@ def page_fetch_health_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_keywords_sliding_query(spark: SparkSession, tables_dir: str, length_s: int = 3600,
                                slide_s: int = 600, k: int = 10) -> DataFrame:
-    kws = _timed_keywords(spark, tables_dir)
+    kws = timed_keywords(spark, tables_dir)
     panes = kws.groupBy(floor_to("batch_at", slide_s).alias("pane_start"), "word").agg(
         F.count(F.lit(1)).alias("n_posts"))
     counts = sliding_counts(panes, length_s, slide_s, ["word"], "n_posts")
@@ -287,7 +287,7 @@ def post_keywords_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_distinct_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kws = _timed_keywords(spark, tables_dir)
+    kws = timed_keywords(spark, tables_dir)
     return (kws.groupBy("source", hour_of("batch_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("word", 14)).alias("n_words_approx")))

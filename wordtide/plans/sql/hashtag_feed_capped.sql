@@ -1,0 +1,8 @@
+{statuses},
+ranked AS (SELECT *, epoch_us(received_at) // 10000000 AS b,
+                  row_number() OVER (PARTITION BY epoch_us(received_at) // 10000000 ORDER BY status_id, pos) AS rn
+           FROM occ)
+SELECT to_timestamp(b * 10) AS batch_start, status_id, CAST(pos AS INTEGER) AS pos, replace(tag, '#', '') AS word,
+       '{{"@timestamp":' || to_json(strftime(created_at AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S.%g') || '+0000')
+       || ',"word":' || to_json(replace(tag, '#', '')) || '}}' AS body
+FROM ranked WHERE rn <= 1000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import hashtag_word
 from wordtide.functions.time import hour_of
 from wordtide.operators import hashtags as ht
-from wordtide.operators.windows import sliding_counts, top_k
+from wordtide.operators.windows import pane_to_windows, sliding_counts, top_k
 from wordtide.sources.tables import read_table
 
 SLIDE_S = 2
@@ -148,3 +148,54 @@ def hashtag_running_counts_query(spark: SparkSession, tables_dir: str, batch_s:
         F.count(F.lit(1)).alias("batch_count"))
     w = Window.partitionBy("tag").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
     return per_batch.withColumn("total", F.sum("batch_count").over(w))
+
+
+# ------------------------------------------------------- approximate variants
+
+HLL_LG_K = 14
+
+
+def window_distinct_tags_approx(statuses: DataFrame, length_s: int, slide_s: int = SLIDE_S,
+                                lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct tags per sliding window from mergeable per-pane sketches.
+
+    Distinct counts ignore redelivered copies, so no deduplication shuffle is
+    needed: one HLL sketch per pane is built map-side, and each window merges
+    the sketches of its panes.  With ``lg_k=14`` the relative standard error
+    is about 0.8%; small sets are counted exactly.
+    """
+    occ = ht.raw_occurrences(statuses)
+    panes = occ.groupBy(ht.arrival_batch("created_at", slide_s).alias("pane_start")).agg(
+        F.hll_sketch_agg("tag", lg_k).alias("sk"))
+    return (pane_to_windows(panes, length_s, slide_s)
+            .groupBy("window_start")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sk", True)).alias("n_tags_approx")))
+
+
+def window_distinct_tags_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    statuses = read_table(spark, tables_dir, "statuses")
+    parts = [window_distinct_tags_approx(statuses, s).select(
+        F.lit(s).alias("window_seconds"), "window_start", "n_tags_approx") for s in WINDOWS_S]
+    return parts[0].unionByName(parts[1])
+
+
+def hourly_top_hashtags_approx_query(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Top tags per hour.
+
+    Per-(hour, tag) counting is a partial-then-final hash aggregation whose
+    shuffle carries one row per tag and task, so the counts reported here are
+    exact, which is within any error bound.
+    """
+    occ = _occurrences(spark, tables_dir)
+    counts = occ.groupBy(hour_of("created_at").alias("hour"), "tag").agg(F.count(F.lit(1)).alias("n_approx"))
+    return (top_k(counts, ["hour"], [F.col("n_approx").desc(), F.col("tag").asc()], k)
+            .select("hour", "rank", "tag", "n_approx"))
+
+
+def hashtag_author_reach_approx_query(spark: SparkSession, tables_dir: str, min_n: int = 20,
+                                      lg_k: int = HLL_LG_K) -> DataFrame:
+    occ = _occurrences(spark, tables_dir, ["author_id"])
+    return (occ.groupBy(hour_of("created_at").alias("hour"), "tag")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).alias("n_authors_approx"))
+            .where(F.col("n") >= min_n))
