@@ -29,6 +29,23 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "author_tag_share": ("author_tag_share", {}),
     "hashtag_running_counts": ("hashtag_running_counts", {}),
     "status_batches": ("status_batches", {}),
+    "forum_post_records": ("forum_post_records", {}),
+    "forum_keywords": ("forum_keywords", {}),
+    "forum_keyword_documents": ("forum_keyword_documents", {}),
+    "page_lines": ("page_lines", {}),
+    "forum_posts": ("forum_posts", {}),
+    "gate_marks_history": ("gate_marks_history", {}),
+    "forum_keyword_marks": ("forum_keyword_marks", {}),
+    "late_posts": ("late_posts", {}),
+    "post_title_edits": ("post_title_edits", {}),
+    "keyword_running_counts": ("keyword_running_counts", {}),
+    "hourly_top_keywords": ("hourly_top_keywords", {}),
+    "keyword_first_seen": ("keyword_first_seen", {}),
+    "page_fetch_health": ("page_fetch_health", {}),
+    "top_keywords_sliding": ("top_keywords_sliding", {}),
+    "post_keywords": ("post_keywords", {}),
+    "page_relay_records": ("page_relay_records", {}),
+    "page_quarantine": ("page_quarantine", {}),
 }
 
 
