@@ -26,4 +26,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf01():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("WORDTIDE_TEST_SF", "sf0.01"))

@@ -46,8 +46,18 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "post_keywords": ("post_keywords", {}),
     "page_relay_records": ("page_relay_records", {}),
     "page_quarantine": ("page_quarantine", {}),
+    "relay_post_records": ("relay_post_records", {}),
+    "relay_keywords": ("relay_keywords", {}),
+    "relay_keywords_restart": ("relay_keywords", {"relay_start": "coalesce(km.mark, 0)",
+                                                  "relay_filter": "km.saved_at IS NULL OR p.received_at >= km.saved_at"}),
+    "relay_keyword_documents": ("relay_keyword_documents", {}),
+    "relay_quarantine": ("relay_quarantine", {}),
+    "relay_batch_counts": ("relay_batch_counts", {}),
+    "relay_redeliveries": ("relay_redeliveries", {}),
 }
 
+RELAY_DEFAULTS = {"relay_start": "0", "relay_filter": "TRUE"}
+
 
 def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
@@ -56,7 +66,10 @@ def _read(name: str) -> str:
 def reference_sql(query: str) -> str:
     """The DuckDB SQL stating what ``query`` returns."""
     file, params = QUERIES[query]
-    prelude = "\n".join(l for l in _read("_statuses").splitlines() if not l.startswith("--"))
-    forum = "\n".join(l for l in _read("_forum").splitlines() if not l.startswith("--")) \
-        if (SQL_DIR / "_forum.sql").exists() else ""
-    return _read(file).format(statuses=prelude, forum=forum, **params)
+    values = {**RELAY_DEFAULTS, **params}
+    relay = _prelude("_relay").format(**values)
+    return _read(file).format(statuses=_prelude("_statuses"), forum=_prelude("_forum"), relay=relay, **values)
+
+
+def _prelude(name: str) -> str:
+    return "\n".join(line for line in _read(name).splitlines() if not line.startswith("--"))
