@@ -7,15 +7,13 @@ Two board layouts exist:
 * **paired** — an anchor line holds the id (``...&idx=ID&...``) and a later
   ``<strong>TITLE</strong>`` line holds the title.
 
-A page is one row; its lines are handled as an array inside that row, so
-pairing anchors with titles needs no shuffle and no window over exploded
-lines.  Splits follow Java's ``String.split`` rule that a field exists only
+Splits follow Java's ``String.split`` rule that a field exists only
 if some non-empty field follows or is it (trailing empty fields vanish).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import text as tx
@@ -26,15 +24,22 @@ STRONG = "<strong>"
 LINK = "a href"
 RELAY_SEP = ":::"
 
-ENTRY_TYPE = ("struct<id_line_no:int,line_no:int,id_text:string,line:string,title:string>")
-
-
 def java_field(parts: Column, i: int) -> Column:
     """Field ``i`` (0-based) of a split, or null when Java's split would lack it."""
     rest = F.slice(parts, i + 1, 1 << 30)
     return F.when(F.exists(rest, lambda x: x != ""), F.get(parts, i))
 
 
+def split_field(text: Column, delimiter: str, i: int) -> Column:
+    """Field ``i`` (0-based) of ``text`` split on a one-character delimiter, Java style.
+
+    Java drops trailing empty fields, so the fields that exist are those of
+    the text with its trailing delimiters removed.  Stays in generated code.
+    """
+    parts = F.split(F.rtrim(text, F.lit(delimiter)), "\\" + delimiter if delimiter in "\\^$.|?*+()[]{}" else delimiter, -1)
+    return F.when(F.size(parts) > i, F.get(parts, i))
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Fetches that answered (status >= 200, html present)."""
     return pages.where((F.col("status") >= 200) & F.col("html").isNotNull())
@@ -50,14 +55,12 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
 def inline_id_text(line: Column) -> Column:
     """Id text of an inline line: field 1 of '>' split, field 1 of ';' split, less 3+1 chars."""
-    f1 = java_field(F.split(line, ">", -1), 1)
-    g1 = java_field(F.split(f1, ";", -1), 1)
-    return tx.drop_chars(g1, leading=3, trailing=1)
+    return tx.drop_chars(split_field(split_field(line, ">", 1), ";", 1), leading=3, trailing=1)
 
 
 def inline_title(line: Column) -> Column:
     """Title of an inline line: field 2 of the '>' split less 3 trailing characters."""
-    return tx.drop_chars(java_field(F.split(line, ">", -1), 2), trailing=3)
+    return tx.drop_chars(split_field(line, ">", 2), trailing=3)
 
 
 def paired_title(line: Column) -> Column:
@@ -72,65 +75,56 @@ def anchor_key(marker: Column) -> Column:
 
 def anchor_id_text(line: Column, marker: Column) -> Column:
     """Id text of an anchor line: its second '&' field with the parameter name removed."""
-    return F.replace(java_field(F.split(line, "&", -1), 1), anchor_key(marker), F.lit(""))
+    return F.replace(split_field(line, "&", 1), anchor_key(marker), F.lit(""))
 
 
 def _is_title_line(line: Column) -> Column:
     return line.contains(STRONG) & ~line.contains(LINK)
 
 
-def _inline_entries(lines: Column) -> Column:
-    items = F.transform(lines, lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-    chosen = F.filter(items, lambda s: s["x"].contains(INLINE_MARK) & ~s["x"].contains(NOTICE_MARK))
-    return F.transform(chosen, lambda s: F.struct(
-        s["i"].alias("id_line_no"), s["i"].alias("line_no"), inline_id_text(s["x"]).alias("id_text"),
-        s["x"].alias("line"), inline_title(s["x"]).alias("title")))
-
-
-def _paired_entries(lines: Column, marker: Column) -> Column:
-    """One entry per anchor line: its id text and the first title line before the next anchor.
-
-    A single left-to-right fold over the page's lines: an anchor line opens
-    a pending entry (closing any open one without a title), and the first
-    title line after it completes the entry.
-    """
-    items = F.transform(lines, lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-    null_entry = F.lit(None).cast(ENTRY_TYPE)
-    init = F.struct(null_entry.alias("open"), F.array().cast(f"array<{ENTRY_TYPE}>").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        x, i, open_ = s["x"], s["i"], acc["open"]
-        anchor = F.struct(i.alias("id_line_no"), F.lit(None).cast("int").alias("line_no"),
-                          anchor_id_text(x, marker).alias("id_text"), F.lit(None).cast("string").alias("line"),
-                          F.lit(None).cast("string").alias("title"))
-        closed = F.when(open_.isNotNull(), F.array_append(acc["out"], open_)).otherwise(acc["out"])
-        done = F.struct(open_["id_line_no"].alias("id_line_no"), i.alias("line_no"),
-                        open_["id_text"].alias("id_text"), x.alias("line"), paired_title(x).alias("title"))
-        on_anchor = F.struct(anchor.alias("open"), closed.alias("out"))
-        on_title = F.struct(null_entry.alias("open"), F.array_append(acc["out"], done).alias("out"))
-        return (F.when(x.contains(marker), on_anchor)
-                .when(open_.isNotNull() & _is_title_line(x), on_title)
-                .otherwise(acc))
-
-    def finish(acc: Column) -> Column:
-        return F.when(acc["open"].isNotNull(), F.array_append(acc["out"], acc["open"])).otherwise(acc["out"])
-
-    return F.aggregate(items, init, step, finish)
-
-
 def page_entries(pages: DataFrame) -> DataFrame:
     """Candidate post lines of usable pages joined with their board.
 
-    One row per inline subject line, or per paired anchor line, carrying
-    ``id_line_no, line_no, id_text, line, title`` (``line_no`` and ``title``
-    are null when a paired anchor has no title line).
+    Columns: the page columns (without ``html``), ``id_line`` (true for the
+    line the id was read from: an inline subject line or a paired anchor),
+    ``id_line_no``, ``line_no`` (the title line), ``id_text``, ``line`` and
+    ``title``.  Paired anchors appear once as an id line; each paired title
+    line that follows an anchor with no title line in between appears with
+    that anchor's id.
+
+    Lines are exploded once in generated code and filtered to subject,
+    anchor and title lines.  Pairing needs the latest anchor before each
+    title: a window per ``snapshot_id`` (one page, a bounded group) over the
+    reduced rows, whose shuffle carries ids and titles rather than pages.
     """
-    with_lines = usable_pages(pages).withColumn("_lines", F.split("html", "\n", -1))
-    entries = (F.when(F.col("layout") == "inline", _inline_entries(F.col("_lines")))
-               .when(F.col("layout") == "paired", _paired_entries(F.col("_lines"), F.col("anchor_marker"))))
     keep = [c for c in pages.columns if c != "html"]
-    return (with_lines.select(*keep, F.explode(entries.cast(f"array<{ENTRY_TYPE}>")).alias("e"))
-            .select(*keep, "e.*"))
+    lines = (usable_pages(pages)
+             .select(*keep, F.posexplode(F.split("html", "\n", -1)).alias("line_no", "line"))
+             .withColumn("line_no", F.col("line_no").cast("int")))
+    line, layout = F.col("line"), F.col("layout")
+    is_inline = (layout == "inline") & line.contains(INLINE_MARK) & ~line.contains(NOTICE_MARK)
+    is_anchor = (layout == "paired") & line.contains(F.col("anchor_marker"))
+    is_title = (layout == "paired") & ~line.contains(F.col("anchor_marker")) & _is_title_line(line)
+    kind = F.when(is_inline, F.lit("i")).when(is_anchor, F.lit("a")).when(is_title, F.lit("t"))
+    rows = (lines.withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .select(*keep, "kind", "line_no",
+                    F.when(F.col("kind") == "i", inline_id_text(line))
+                    .when(F.col("kind") == "a", anchor_id_text(line, F.col("anchor_marker"))).alias("own_id"),
+                    F.when(F.col("kind") != "a", line).alias("line"),
+                    F.when(F.col("kind") == "i", inline_title(line))
+                    .when(F.col("kind") == "t", paired_title(line)).alias("own_title")))
+    w = Window.partitionBy("snapshot_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    anchor = F.when(F.col("kind") == "a", F.struct(F.col("line_no").alias("n"), F.col("own_id").alias("id")))
+    ctx = (rows.withColumn("pa", F.max(anchor).over(w))
+           .withColumn("pt", F.max(F.when(F.col("kind") == "t", F.col("line_no"))).over(w)))
+    paired_ok = F.col("pa").isNotNull() & (F.col("pt").isNull() | (F.col("pa.n") > F.col("pt")))
+    k = F.col("kind")
+    return (ctx.where((k != "t") | paired_ok)
+            .select(*keep, (k != "t").alias("id_line"),
+                    F.when(k == "t", F.col("pa.n")).otherwise(F.col("line_no")).alias("id_line_no"),
+                    F.when(k != "a", F.col("line_no")).alias("line_no"),
+                    F.when(k == "t", F.col("pa.id")).otherwise(F.col("own_id")).alias("id_text"),
+                    "line", F.col("own_title").alias("title")))
 
 
 def post_records(entries: DataFrame) -> DataFrame:
@@ -150,7 +144,7 @@ def relay_values(entries: DataFrame) -> DataFrame:
     inline = F.concat(F.col("source"), F.lit(RELAY_SEP), F.col("line"))
     paired = F.concat(F.col("source"), F.lit(RELAY_SEP), pid.cast("string"), F.lit(RELAY_SEP + " "), F.col("line"))
     value = F.when(F.col("layout") == "inline", inline).otherwise(paired)
-    ok = (F.col("layout") == "inline") | (pid.isNotNull() & F.col("line_no").isNotNull())
+    ok = (F.col("layout") == "inline") | (pid.isNotNull() & F.col("line_no").isNotNull() & ~F.col("id_line"))
     return entries.where(ok).select("snapshot_id", "source", "line_no", value.alias("value"))
 
 

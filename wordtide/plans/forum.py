@@ -305,7 +305,7 @@ def page_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown = pages.join(boards.select("source"), "source", "left_anti").select(
         "snapshot_id", "source", null_int.alias("line_no"), F.lit("unknown_board").alias("reason"), null_str.alias("detail"))
     entries = ls.page_entries(attach_boards(pages, boards))
-    bad_id = entries.where(~tx.is_id_text(F.coalesce("id_text", F.lit("")))).select(
+    bad_id = entries.where(F.col("id_line") & ~tx.is_id_text(F.coalesce("id_text", F.lit("")))).select(
         "snapshot_id", "source", F.col("id_line_no").alias("line_no"), F.lit("bad_id").alias("reason"),
         F.coalesce("id_text", F.lit("")).alias("detail"))
     return no_response.unionByName(bad_status).unionByName(unknown).unionByName(bad_id)

@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); only
     when neither is set does it create and register a folder of its own.
+    ``spark.checkpoint.dir`` is fixed when the context starts, so the folder
+    is registered on the context rather than in the session settings.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     sc = spark.sparkContext
@@ -27,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="wordtide-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
