@@ -35,7 +35,11 @@ def split_field(text: Column, delimiter: str, i: int) -> Column:
 
     Java drops trailing empty fields, so the fields that exist are those of
     the text with its trailing delimiters removed.  Stays in generated code.
+    Only fields after the first are asked for (``i >= 1``): a text made only
+    of delimiters has no field 0 in Java but an empty one here.
     """
+    if i < 1:
+        raise ValueError("split_field reads fields 1 and later")
     parts = F.split(F.rtrim(text, F.lit(delimiter)), "\\" + delimiter if delimiter in "\\^$.|?*+()[]{}" else delimiter, -1)
     return F.when(F.size(parts) > i, F.get(parts, i))
 

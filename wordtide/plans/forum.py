@@ -4,8 +4,9 @@ Plan of ``forum_keywords``:
 
 1. scan ``page_snapshots`` (explicit schema) and broadcast-join the small
    ``boards`` table for each page's layout;
-2. turn every page row into its post records inside the row (no shuffle)
-   and write them once to the checkpoint folder;
+2. explode each page into lines once, keep subject, anchor and title lines,
+   pair titles with their anchors by a window per page (a bounded group),
+   and write the post records once to the checkpoint folder;
 3. aggregate one maximum per (board, batch), run the mark window over that
    small table, and broadcast the marks back to the records (size checked);
 4. keep records above the mark, explode their words, delete noise, drop
