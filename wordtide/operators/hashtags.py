@@ -54,12 +54,13 @@ def hashtag_occurrences(statuses: DataFrame, extra: Sequence[str] = ()) -> DataF
     ``pos`` is the token position among all U+0020-separated tokens; the tag
     is kept exactly.  ``received_at`` is the status's earliest landing time.
     Deduplicates on ``(status_id, pos)``: only tag tokens are shuffled.
+    Copies of a status are equal, so the tag and the carried columns are
+    grouping keys too; that keeps the aggregation a hash aggregation (string
+    values cannot sit in its buffers) with a map-side partial step.
     """
     occ = raw_occurrences(statuses, extra)
-    carried = ["tag", "created_at", *extra]
-    return (occ.groupBy("status_id", "pos")
-            .agg(F.min("received_at").alias("received_at"),
-                 *[F.any_value(c).alias(c) for c in carried])
+    return (occ.groupBy("status_id", "pos", "tag", "created_at", *extra)
+            .agg(F.min("received_at").alias("received_at"))
             .select("status_id", "pos", "created_at", "tag", "received_at", *extra))
 
 

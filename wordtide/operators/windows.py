@@ -4,6 +4,12 @@ A window of length L sliding by S is the union of L/S consecutive panes of
 length S.  Counting per pane first lets the partial aggregation collapse
 repeated tags before anything is copied; each pane row is then copied into
 the L/S windows that contain it (instead of copying every raw occurrence).
+
+Windows are grouped into blocks of consecutive window starts.  A pane row
+is shuffled once to each block holding one of its windows and copied into
+those windows only after the shuffle, so the exchange carries about one row
+per pane rather than L/S.  Summing per window and ranking per window then
+run on the block partitioning with no further exchange.
 """
 
 from __future__ import annotations
@@ -20,27 +26,50 @@ def _check(length_s: int, slide_s: int) -> int:
     return length_s // slide_s
 
 
-def pane_to_windows(panes: DataFrame, length_s: int, slide_s: int,
+# Column naming the block of windows a row was shuffled to.
+WINDOW_BLOCK = "window_block"
+# Window lengths per block: a pane row reaches at most two blocks, so the
+# shuffle carries about 1 + 1/BLOCK_WINDOWS rows per pane row.
+BLOCK_WINDOWS = 10
+
+
+def blocked_windows(panes: DataFrame, length_s: int, slide_s: int, block_s: int | None = None,
                     pane_col: str = "pane_start") -> DataFrame:
-    """Copy every pane row into each window ``[start, start + length)`` holding it.
+    """Pane rows copied into their windows, hash-partitioned by block of windows.
 
-    Adds ``window_start`` and ``window_end``; windows start on multiples of
-    the slide since the epoch, so partial windows at both edges appear.
+    A block holds the windows whose start lies in one epoch-aligned span of
+    ``block_s`` seconds (``BLOCK_WINDOWS`` window lengths by default).  Adds
+    ``window_block``, ``window_start`` and ``window_end``; windows start on
+    multiples of the slide, so partial windows at both edges appear.  Group
+    or rank on ``window_block`` plus the window to reuse the partitioning.
     """
     k = _check(length_s, slide_s)
-    shift = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k")
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_k") * slide_s)
-    return (panes.select("*", shift)
-            .withColumn("window_start", F.col(pane_col) - step)
-            .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {length_s} SECONDS"))
+    block_s = block_s or BLOCK_WINDOWS * length_s
+    if block_s % slide_s:
+        raise ValueError("block length must be a multiple of the slide")
+    step, span = slide_s * 1_000_000, block_s * 1_000_000
+    p = F.unix_micros(F.col(pane_col))
+
+    def block_of(start_us: Column) -> Column:
+        return F.floor(start_us / span).cast("bigint")
+
+    routed = (panes.select("*", F.explode(F.sequence(block_of(p - (k - 1) * step), block_of(p)))
+                           .alias(WINDOW_BLOCK))
+              .repartition(WINDOW_BLOCK))
+    mine = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                    lambda j: block_of(p - j.cast("bigint") * step) == F.col(WINDOW_BLOCK))
+    start = p - F.col("_k").cast("bigint") * step
+    return (routed.select("*", F.explode(mine).alias("_k"))
+            .withColumn("window_start", F.timestamp_micros(start))
+            .withColumn("window_end", F.timestamp_micros(start + length_s * 1_000_000))
             .drop("_k"))
 
 
 def sliding_counts(pane_counts: DataFrame, length_s: int, slide_s: int,
-                   keys: Sequence[str], value: str = "n") -> DataFrame:
-    """Sum pane counts per ``(window_start, window_end, *keys)``."""
-    return (pane_to_windows(pane_counts, length_s, slide_s)
-            .groupBy("window_start", "window_end", *keys)
+                   keys: Sequence[str], value: str = "n", block_s: int | None = None) -> DataFrame:
+    """Sum pane counts per ``(window_block, window_start, window_end, *keys)``."""
+    return (blocked_windows(pane_counts, length_s, slide_s, block_s)
+            .groupBy(WINDOW_BLOCK, "window_start", "window_end", *keys)
             .agg(F.sum(value).cast("bigint").alias(value)))
 
 

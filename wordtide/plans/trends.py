@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import hashtag_word
 from wordtide.functions.time import hour_of
 from wordtide.operators import hashtags as ht
-from wordtide.operators.windows import pane_to_windows, sliding_counts, top_k
+from wordtide.operators.windows import WINDOW_BLOCK, blocked_windows, sliding_counts, top_k
 from wordtide.sources.tables import read_table
 
 SLIDE_S = 2
@@ -24,7 +24,7 @@ WINDOWS_S = (60, 10)
 
 
 def window_tag_counts(occurrences: DataFrame, length_s: int, slide_s: int = SLIDE_S) -> DataFrame:
-    """``(window_start, window_end, tag, n)`` for every window holding the tag."""
+    """``(window_block, window_start, window_end, tag, n)`` for every window holding the tag."""
     panes = ht.occurrence_counts_by_pane(occurrences, slide_s)
     return sliding_counts(panes, length_s, slide_s, ["tag"])
 
@@ -33,7 +33,7 @@ def popular_hashtags(occurrences: DataFrame, length_s: int, slide_s: int = SLIDE
                      k: int = TOP_K) -> DataFrame:
     """Top ``k`` tags per sliding window by count, ties by tag (code point order)."""
     counts = window_tag_counts(occurrences, length_s, slide_s)
-    ranked = top_k(counts, ["window_start"], [F.col("n").desc(), F.col("tag").asc()], k)
+    ranked = top_k(counts, [WINDOW_BLOCK, "window_start"], [F.col("n").desc(), F.col("tag").asc()], k)
     return ranked.select("window_start", "window_end", "rank", "tag", "n")
 
 
@@ -44,28 +44,37 @@ def window_distinct_tags(occurrences: DataFrame, length_s: int, slide_s: int = S
     per-pane distinct counts; no status id is copied into 30 windows.
     """
     counts = window_tag_counts(occurrences, length_s, slide_s)
-    per_window = counts.groupBy("window_start").agg(
+    per_window = counts.groupBy(WINDOW_BLOCK, "window_start").agg(
         F.count(F.lit(1)).alias("n_tags"), F.sum("n").cast("bigint").alias("n_occurrences"))
     panes = (occurrences.groupBy(ht.arrival_batch("created_at", slide_s).alias("pane_start"))
              .agg(F.count_distinct("status_id").alias("n")))
     statuses = (sliding_counts(panes, length_s, slide_s, [])
-                .select("window_start", F.col("n").alias("n_statuses")))
-    return per_window.join(statuses, "window_start", "left")
+                .select(WINDOW_BLOCK, "window_start", F.col("n").alias("n_statuses")))
+    return per_window.join(statuses, [WINDOW_BLOCK, "window_start"], "left").drop(WINDOW_BLOCK)
 
 
 def trend_report_lines(occurrences: DataFrame, length_s: int, slide_s: int = SLIDE_S,
                        k: int = TOP_K) -> DataFrame:
-    """Report lines per window: a header with the distinct-tag total, then the top k."""
+    """Report lines per window: a header with the distinct-tag total, then the top k.
+
+    The distinct-tag total and the ranking share one window operator over
+    the block partitioning; the rank-1 row of each window also yields the
+    header line.
+    """
     counts = window_tag_counts(occurrences, length_s, slide_s)
-    header = (counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("d"))
-              .select("window_end", F.lit(0).alias("line_no"),
+    w = (Window.partitionBy(WINDOW_BLOCK, "window_end").orderBy(F.col("n").desc(), F.col("tag").asc()))
+    ranked = (counts.withColumn("rank", F.row_number().over(w))
+              .withColumn("d", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                    Window.unboundedFollowing)))
+              .where(F.col("rank") <= k))
+    header = F.struct(F.lit(0).alias("line_no"),
                       F.format_string(f"Popular topics in last {length_s} seconds (%d total):",
-                                      F.col("d")).alias("line")))
-    ranked = top_k(counts, ["window_end"], [F.col("n").desc(), F.col("tag").asc()], k)
-    body = ranked.select("window_end", F.col("rank").alias("line_no"),
-                         F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"))
-    return (header.unionByName(body)
-            .select(F.lit(length_s).alias("window_seconds"), "window_end", "line_no", "line"))
+                                      F.col("d")).alias("line"))
+    body = F.struct(F.col("rank").cast("int").alias("line_no"),
+                    F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"))
+    lines = F.when(F.col("rank") == 1, F.array(header, body)).otherwise(F.array(body))
+    return (ranked.select("window_end", F.explode(lines).alias("l"))
+            .select(F.lit(length_s).alias("window_seconds"), "window_end", "l.line_no", "l.line"))
 
 
 def _occurrences(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -167,8 +176,8 @@ def window_distinct_tags_approx(statuses: DataFrame, length_s: int, slide_s: int
     occ = ht.raw_occurrences(statuses)
     panes = occ.groupBy(ht.arrival_batch("created_at", slide_s).alias("pane_start")).agg(
         F.hll_sketch_agg("tag", lg_k).alias("sk"))
-    return (pane_to_windows(panes, length_s, slide_s)
-            .groupBy("window_start")
+    return (blocked_windows(panes, length_s, slide_s)
+            .groupBy(WINDOW_BLOCK, "window_start")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sk", True)).alias("n_tags_approx")))
 
 
