@@ -49,13 +49,16 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
-def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` as parquet under the checkpoint folder and continue from the written copy.
 
     Used where a plan would otherwise scan and parse its largest input twice
     (for an aggregate and for the rows joined back to it).  The copy lives on
     shared storage, so a lost executor does not force a recompute from the
-    raw input.
+    raw input.  Writing a table computes ``df`` once; an RDD checkpoint would
+    compute it a second time to save it.  Each call writes a new folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

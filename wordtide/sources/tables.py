@@ -87,13 +87,35 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables whose rows carry the text every job parses; the others are small
+# configuration tables that are broadcast or collected after a size check.
+DATA_TABLES = frozenset({"page_snapshots", "raw_listings", "relay_records", "statuses"})
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the cluster has task slots.
+
+    A small table stored as one parquet row group is read by one task, and
+    the parsing that follows would then use one core.  A large input is
+    already read in many splits and is returned unchanged, so this never
+    shuffles a big table.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table from ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one landed table from ``tables_dir`` with its declared schema.
+
+    Data tables are spread over the task slots when the scan alone would
+    leave most of them idle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in DATA_TABLES else df
 
 
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str,
