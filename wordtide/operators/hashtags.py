@@ -72,22 +72,36 @@ def occurrence_counts_by_pane(occurrences: DataFrame, pane_seconds: int,
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def term_hits(text: Column | str, terms: Sequence[str]) -> Column:
+    """Number of distinct watch terms among the tokens of ``text`` (null for null text)."""
+    wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
+    forms = F.transform(tx.tokens(text), lambda t: tx.token_match_form(t))
+    return F.size(F.array_intersect(F.array_distinct(forms), wanted)).cast("int")
+
+
+def tracked_rows(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Landed rows that mention a watch term; an empty list keeps every row.
+
+    Copies of a status are equal, so filtering rows before deduplication
+    keeps exactly the copies of matching statuses and shuffles nothing.
+    """
+    if not terms:
+        return statuses
+    return statuses.where(F.col("text").isNotNull() & (term_hits("text", terms) > 0))
+
+
 def tracked_status_ids(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Deduplicated statuses that mention a watch term, with ``n_terms``.
 
     ``terms`` are already normalised; an empty list keeps every status (with
-    ``n_terms`` 0).  Matching works on arrays inside each row, so it needs no
-    shuffle beyond the deduplication.
+    ``n_terms`` 0).  Rows are matched before deduplication, so only matching
+    rows are shuffled.
     """
-    dedup = dedup_statuses(statuses.select("status_id", "created_at", "received_at", "text"))
+    rows = tracked_rows(statuses.select("status_id", "created_at", "received_at", "text"), terms)
+    dedup = dedup_statuses(rows)
     if not terms:
         return dedup.select("status_id", "created_at", F.lit(0).alias("n_terms"))
-    wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
-    forms = F.transform(tx.tokens("text"), lambda t: tx.token_match_form(t))
-    hits = F.array_intersect(F.array_distinct(forms), wanted)
-    return (dedup.where(F.col("text").isNotNull())
-            .select("status_id", "created_at", F.size(hits).cast("int").alias("n_terms"))
-            .where(F.col("n_terms") > 0))
+    return dedup.select("status_id", "created_at", term_hits("text", terms).alias("n_terms"))
 
 
 def active_terms(watch_terms: DataFrame, max_terms: int = 100_000) -> list[str]:
@@ -115,5 +129,5 @@ def arrival_batch(ts: Column | str, seconds: int) -> Column:
 __all__ = [
     "active_terms", "arrival_batch", "bucket_index", "dedup_statuses", "hashtag_occurrences",
     "occurrence_counts_by_pane", "raw_occurrences", "statuses_delay", "tag_count",
-    "tracked_status_ids",
+    "term_hits", "tracked_rows", "tracked_status_ids",
 ]

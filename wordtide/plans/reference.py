@@ -23,6 +23,8 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "window_distinct_tags": ("window_distinct_tags", {}),
     "trend_report": ("trend_report", {}),
     "tracked_statuses": ("tracked_statuses", {}),
+    "tracked_popular_hashtags": ("tracked_popular_hashtags", {}),
+    "tracked_hashtag_feed": ("tracked_hashtag_feed", {}),
     "status_validation": ("status_validation", {}),
     "late_statuses": ("late_statuses", {}),
     "hourly_hashtag_counts": ("hourly_hashtag_counts", {}),

@@ -86,8 +86,7 @@ def _tracked_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = ht.active_terms(read_table(spark, tables_dir, "watch_terms"))
     if not terms:
         return ht.hashtag_occurrences(statuses)
-    keep = ht.tracked_status_ids(statuses, terms).select("status_id")
-    return ht.hashtag_occurrences(statuses).join(keep, "status_id", "left_semi")
+    return ht.hashtag_occurrences(ht.tracked_rows(statuses, terms))
 
 
 def hashtag_occurrences_query(spark: SparkSession, tables_dir: str) -> DataFrame:
