@@ -1,0 +1,85 @@
+"""The capped gate against a sequential model of the per-batch token cap."""
+
+import random
+
+import pytest
+
+from wordtide.plans.capped import capped_gate
+
+
+def model(tokens, cap, start=None):
+    """tokens: (source, batch_id, line_no, pos, post_id). Returns kept tokens and marks."""
+    start = start or {}
+    kept, marks = [], {}
+    for source in sorted({t[0] for t in tokens}):
+        mark = start.get(source, 0)
+        for b in sorted({t[1] for t in tokens if t[0] == source}):
+            cand = sorted((t for t in tokens if t[0] == source and t[1] == b and t[4] > mark),
+                          key=lambda t: (t[2], t[3]))[:cap]
+            kept += cand
+            after = max([mark] + [t[4] for t in cand])
+            marks[(source, b)] = (mark, after)
+            mark = after
+    return sorted(kept), marks
+
+
+def random_tokens(seed, n_batches=12, newest_first=False):
+    rnd = random.Random(seed)
+    toks = []
+    for source in ("a", "b"):
+        top = 0
+        for b in range(1, n_batches + 1):
+            top += rnd.randint(0, 6)
+            posts = sorted({rnd.randint(max(1, top - 10), top + 3) for _ in range(rnd.randint(1, 6))},
+                           reverse=newest_first)
+            if not newest_first:
+                rnd.shuffle(posts)
+            for line_no, p in enumerate(posts):
+                for pos in range(rnd.randint(1, 3)):
+                    toks.append((source, b, line_no, pos, p))
+    return toks
+
+
+SCHEMA = "source string, batch_id long, line_no int, pos int, post_id long"
+
+
+def run(spark, toks, cap, start=None):
+    df = spark.createDataFrame(toks, SCHEMA)
+    start_df = None
+    if start:
+        start_df = spark.createDataFrame(list(start.items()), "source string, mark long")
+    kept, marks = capped_gate(spark, df, "batch_id", ["line_no", "pos"], cap, start_df)
+    got = sorted(tuple(r) for r in kept.select("source", "batch_id", "line_no", "pos", "post_id").collect())
+    got_marks = {(r.source, r.batch_id): (r.mark_before, r.mark_after) for r in marks.collect()}
+    return got, got_marks
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_capped_gate_matches_model_in_any_order(spark, seed):
+    toks = random_tokens(seed)
+    got, got_marks = run(spark, toks, 4)
+    want, want_marks = model(toks, 4)
+    assert got == want
+    assert got_marks == want_marks
+
+
+def test_capped_gate_newest_first_needs_no_iteration(spark):
+    toks = random_tokens(3, newest_first=True)
+    got, got_marks = run(spark, toks, 3)
+    want, want_marks = model(toks, 3)
+    assert (got, got_marks) == (want, want_marks)
+
+
+def test_capped_gate_with_start_marks(spark):
+    toks = random_tokens(4)
+    start = {"a": 15}
+    got, got_marks = run(spark, toks, 4, start)
+    want, want_marks = model(toks, 4, start)
+    assert (got, got_marks) == (want, want_marks)
+
+
+def test_large_cap_equals_uncapped_gate(spark):
+    toks = random_tokens(5)
+    got, _ = run(spark, toks, 10_000)
+    want, _ = model(toks, 10_000)
+    assert got == want
