@@ -23,7 +23,7 @@ from wordtide.operators import keywords as kw
 from wordtide.operators.windows import top_k
 from wordtide.plans import relay
 from wordtide.session import scratch_path
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import read_table, spread
 from wordtide.streaming.common import (committed_epochs, epoch_path, foreach_batch_query, read_epochs,
                                        state_before, stream_table, write_epoch)
 from wordtide.streaming.forum_stream import merged_marks
@@ -48,7 +48,7 @@ def start_relay_keywords_live(spark: SparkSession, records: DataFrame, boards: D
     def process(batch: DataFrame, epoch_id: int) -> None:
         start = _now_floor(interval_s)
         prev = state_before(spark, marks_path, epoch_id)
-        keywords, marks, _, _ = relay.relay_run(batch, boards, noise, stop_words, start_marks=prev,
+        keywords, marks, _, _ = relay.relay_run(spread(batch), boards, noise, stop_words, start_marks=prev,
                                                 batch_start=F.lit(start).cast("timestamp"))
         write_epoch(keywords, kw_path, epoch_id)
         write_epoch(merged_marks(prev, marks.withColumnRenamed("batch_start", "batch_id")
@@ -81,7 +81,7 @@ def start_popular_hashtags_live(spark: SparkSession, statuses: DataFrame, output
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         pane = _now_floor(slide_s)
-        counts = (ht.hashtag_occurrences(batch).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+        counts = (ht.hashtag_occurrences(spread(batch)).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("pane_start", F.lit(pane).cast("timestamp")))
         write_epoch(counts, panes_path, epoch_id)
         recent = [e for e in committed_epochs(spark, panes_path) if e > epoch_id - keep]
