@@ -88,3 +88,27 @@ def test_trend_stream_equals_batch_over_closed_windows(spark, tmp_path):
     assert rows_spark(got_closed) == rows_spark(want)
     n_late = spark.read.parquet(f"{out}/late").count()
     assert n_late == statuses.count() - on_time.count()
+
+
+def test_trend_stream_restart_reports_each_window_once(spark, tmp_path):
+    rows = made_up_statuses(8, 600)
+    cols = ["window_start", "window_end", "rank", "tag", "n"]
+
+    def run(src, out, ckpt):
+        ranking, late = trends_stream.start_popular_hashtags_stream(spark, stream_of(spark, src), out, ckpt, 10)
+        run_to_end(ranking)
+        run_to_end(late)
+
+    once = tmp_path / "once"
+    land(spark, rows, str(once / "src"), 4)
+    run(str(once / "src"), str(once / "out"), str(once / "ckpt"))
+    want = read_epochs(spark, str(once / "out" / "top")).select(*cols)
+
+    twice = tmp_path / "twice"
+    land(spark, rows[:300], str(twice / "src"), 2)
+    run(str(twice / "src"), str(twice / "out"), str(twice / "ckpt"))
+    land(spark, rows[300:], str(twice / "src"), 2)
+    run(str(twice / "src"), str(twice / "out"), str(twice / "ckpt"))
+    got = read_epochs(spark, str(twice / "out" / "top")).select(*cols)
+    assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
+    assert rows_spark(got) == rows_spark(want)
