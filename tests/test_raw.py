@@ -33,7 +33,7 @@ def test_raw_listing_keywords(spark):
     assert got == sorted([
         (12, "야구", t0), (12, "우승", t0), (12, "소식", t0), (11, "경기", t0),
         (13, "새", t0 + dt.timedelta(seconds=21)), (13, "감독", t0 + dt.timedelta(seconds=21)),
-        # any response code from 200 up counts as an answer, as the original fetcher treated it
+        # any response code from 200 up counts as an answer, errors included
         (14, "깨진", t0 + dt.timedelta(seconds=42)), (14, "글", t0 + dt.timedelta(seconds=42)),
     ])
     decoded = {r.listing_id: r for r in raw.decode_listings(spark, raws).collect()}

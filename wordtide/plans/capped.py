@@ -1,4 +1,4 @@
-"""The id gate with a per-batch token cap, as the original stream applied it.
+"""The id gate with a per-batch token cap.
 
 With a cap, a batch considers only the first ``cap`` tokens (in arrival
 order) of posts above the mark, and only those tokens raise the mark, so

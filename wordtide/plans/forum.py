@@ -109,7 +109,7 @@ def run_forum_keywords(spark: SparkSession, pages_path: str, boards_path: str, o
 
     Writes ``output_path/keywords`` (parquet) and the marks after the last
     batch to ``marks_path`` (default ``output_path/marks``).  ``cap`` limits
-    the tokens each board batch may consider, as the original stream did.
+    the tokens each board batch may consider.
     """
     pages = spark.read.schema(PAGE_SNAPSHOTS).parquet(pages_path)
     boards = spark.read.schema(BOARDS).parquet(boards_path)

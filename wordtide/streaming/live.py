@@ -1,4 +1,4 @@
-"""Live jobs on processing time, the way the original streams batched their input.
+"""Live jobs on processing time: each trigger interval is one batch of input.
 
 * ``relay keywords live``: every 3-second trigger is one batch; its records
   are gated with the marks left by the previous trigger.
