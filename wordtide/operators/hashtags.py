@@ -9,6 +9,7 @@ long texts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,11 @@ def tracked_rows(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
     """
     if not terms:
         return statuses
-    return statuses.where(F.col("text").isNotNull() & (term_hits("text", terms) > 0))
+    # A token matches a term only if the lower-cased text contains the term,
+    # so this substring test rules out most rows before the per-token test.
+    lowered = F.lower("text")
+    maybe = reduce(lambda a, b: a | b, [lowered.contains(t) for t in sorted(set(terms))])
+    return statuses.where(F.col("text").isNotNull() & maybe & (term_hits("text", terms) > 0))
 
 
 def tracked_status_ids(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
