@@ -138,3 +138,16 @@ def test_no_python_udf_in_text_plans(spark):
     plan = df.select(tx.split_words("t"), ls.inline_title(F.col("t")), tx.post_id("t"))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "PythonUDF" not in text and "EvalPython" not in text
+
+
+def test_tracked_rows_match_whole_tokens(spark):
+    from wordtide.operators import hashtags as ht
+    terms = ["kpop", "야구", "goal"]
+    # made-up statuses: whole-token matches, substrings that must not match, nulls and empties
+    texts = ["#Kpop fans", "KPOP!", "kpopstar", "오늘 #야구 경기", "야구장", "GOAL goal", "", None, "a  kpop",
+             "##goal", "go al", "#kpop#"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "status_id long, text string")
+    got = sorted(r.status_id for r in ht.tracked_rows(df, terms).collect())
+    want = [i for i, t in enumerate(texts)
+            if t is not None and any(tok.lstrip("#").lower() in terms for tok in t.split(" "))]
+    assert got == want == [0, 3, 5, 8, 9]
