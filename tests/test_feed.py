@@ -19,3 +19,22 @@ def test_hot_status_copies_get_one_verdict(spark):
     assert {k: len(v) for k, v in got.items()} == {
         (1, "ok"): 1, (1, "duplicate"): 499, (2, "no_text"): 1, (2, "duplicate"): 2, (3, "ok"): 1}
     assert set(got[(1, "duplicate")]) == {3000} and got[(3, "ok")] == [1500]
+
+
+def test_title_edits_across_days(spark):
+    from wordtide.plans.forum import title_edits
+    t0 = dt.datetime(2024, 5, 1, 23, 59, 0)
+    # made-up sightings: edits inside a day, across midnight, and back to an old title
+    sightings = [
+        ("b", 1, t0, 1, 3, "first"), ("b", 1, t0 + dt.timedelta(seconds=30), 2, 3, "first"),
+        ("b", 1, t0 + dt.timedelta(seconds=90), 3, 4, "second"),
+        ("b", 1, t0 + dt.timedelta(days=2), 9, 1, "first"),
+        ("b", 1, t0 + dt.timedelta(days=2, seconds=5), 10, 1, "first"),
+        ("b", 2, t0, 1, 5, "same"), ("b", 2, t0 + dt.timedelta(days=1), 4, 5, "same"),
+        ("c", 1, t0, 1, 3, "other board"),
+    ]
+    df = spark.createDataFrame(sightings, "source string, post_id long, fetched_at timestamp, snapshot_id long, "
+                                          "line_no int, title string")
+    got = sorted(tuple(r) for r in title_edits(df).collect())
+    assert got == [("b", 1, t0 + dt.timedelta(seconds=90), "first", "second"),
+                   ("b", 1, t0 + dt.timedelta(days=2), "second", "first")]

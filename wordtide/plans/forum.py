@@ -209,16 +209,36 @@ def late_posts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("source", "post_id", "first_batch_id", "mark", (F.col("mark") - F.col("post_id")).alias("gap")))
 
 
-def post_title_edits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = read_table(spark, tables_dir, "page_snapshots")
-    recs = page_records(pages, read_table(spark, tables_dir, "boards"))
-    w = Window.partitionBy("source", "post_id").orderBy("fetched_at", "snapshot_id", "line_no")
-    prev = recs.withColumn("old_title", F.lag("title").over(w))
+def title_edits(records: DataFrame) -> DataFrame:
+    """Sightings whose title differs from the post's previous sighting.
+
+    ``records`` are post records (``source, post_id, fetched_at,
+    snapshot_id, line_no, title``).  A post can stay on a listing for a long
+    time, so its sightings are compared per day: ``lag`` runs within (post,
+    day), and the first sighting of a day is compared with the last title of
+    the post's previous day, which a window over one row per (post, day)
+    provides.
+    """
+    recs = records.withColumn("_d", floor_to("fetched_at", 86_400))
+    order = ["fetched_at", "snapshot_id", "line_no"]
+    in_day = recs.withColumn("old_title", F.lag("title").over(
+        Window.partitionBy("source", "post_id", "_d").orderBy(*order)))
+    days = (recs.groupBy("source", "post_id", "_d")
+            .agg(F.max_by("title", F.struct(*order)).alias("_last"))
+            .withColumn("_prev_day_title", F.lag("_last").over(Window.partitionBy("source", "post_id").orderBy("_d")))
+            .select("source", "post_id", "_d", "_prev_day_title"))
+    prev = (in_day.join(days, ["source", "post_id", "_d"], "left")
+            .withColumn("old_title", F.coalesce("old_title", "_prev_day_title")))
     return (prev.where(F.col("old_title").isNotNull() & (F.col("old_title") != F.col("title")))
             .select("source", "post_id", F.col("fetched_at").alias("changed_at"), "old_title",
                     F.col("title").alias("new_title")))
 
 
+def post_title_edits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = read_table(spark, tables_dir, "page_snapshots")
+    return title_edits(page_records(pages, read_table(spark, tables_dir, "boards")))
+
+
 def forum_keyword_marks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = forum_run_from_dir(spark, tables_dir)
     boards = read_table(spark, tables_dir, "boards").where(F.col("channel") == "pages")
