@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from wordtide.operators import gate as gt
 from wordtide.operators import keywords as kw
+from wordtide.operators.windows import top_k
 from wordtide.plans import forum, relay
 from wordtide.session import materialize
 from wordtide.sources.tables import read_table
@@ -116,15 +117,16 @@ def capped_gate(spark: SparkSession, tokens: DataFrame, batch_col: str, order_co
              else None)
 
     cand = gt.join_marks(toks, uncapped, "batch").where(F.col("post_id") > F.col("mark_before"))
-    per_batch = Window.partitionBy("source", "batch")
-    ranked = (cand.withColumn("rn", F.row_number().over(per_batch.orderBy(*order_cols)))
-              .withColumn("top", F.max("post_id").over(per_batch)))
-    ranked = materialize(ranked)
-    check = (ranked.groupBy("source", "batch")
-             .agg(F.min(F.when(F.col("post_id") == F.col("top"), F.col("rn"))).alias("top_rank")))
-    failing = check.where(F.col("top_rank") > cap).select("source").distinct()
-
-    good_kept = ranked.join(failing, "source", "left_anti").where(F.col("rn") <= cap)
+    # The first ``cap`` candidates per batch (a partial limit runs before the
+    # shuffle) and each batch's top post (a partial aggregate).  The uncapped
+    # mark holds exactly when the top post is among those kept.
+    ranked = materialize(top_k(cand, ["source", "batch"], [F.col(c).asc() for c in order_cols], cap, "rn"))
+    tops = cand.groupBy("source", "batch").agg(F.max("post_id").alias("top"))
+    check = (ranked.groupBy("source", "batch").agg(F.max("post_id").alias("kept_top"))
+             .join(tops, ["source", "batch"]))
+    failing = check.where(F.col("kept_top") < F.col("top")).select("source").distinct()
+
+    good_kept = ranked.join(failing, "source", "left_anti")
     good_marks = uncapped.join(failing, "source", "left_anti").select("source", "batch", "mark_before")
     if failing.limit(1).count() == 0:
         kept, marks = good_kept, good_marks
@@ -137,9 +139,9 @@ def capped_gate(spark: SparkSession, tokens: DataFrame, batch_col: str, order_co
             guess = guess.withColumn("start", F.lit(0).cast("bigint"))
         guess = guess.withColumn("start", F.coalesce("start", F.lit(0)).cast("bigint"))
         exact = _exact_marks(spark, bad_toks, guess, order_cols, cap)
-        bad_cand = (bad_toks.join(exact, ["source", "batch"]).where(F.col("post_id") > F.col("mark_before"))
-                    .withColumn("rn", F.row_number().over(per_batch.orderBy(*order_cols))))
-        kept = good_kept.unionByName(bad_cand.where(F.col("rn") <= cap), allowMissingColumns=True)
+        bad_cand = bad_toks.join(exact, ["source", "batch"]).where(F.col("post_id") > F.col("mark_before"))
+        kept = good_kept.unionByName(top_k(bad_cand, ["source", "batch"], [F.col(c).asc() for c in order_cols],
+                                           cap, "rn"), allowMissingColumns=True)
         marks = good_marks.unionByName(exact)
     kept_max = kept.groupBy("source", "batch").agg(F.max("post_id").alias("kept_max"))
     marks = (marks.join(kept_max, ["source", "batch"], "left")
