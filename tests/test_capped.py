@@ -83,3 +83,10 @@ def test_large_cap_equals_uncapped_gate(spark):
     got, _ = run(spark, toks, 10_000)
     want, _ = model(toks, 10_000)
     assert got == want
+
+
+def test_capped_gate_with_cap_below_tokens_per_post(spark):
+    toks = random_tokens(6)
+    got, got_marks = run(spark, toks, 2)
+    want, want_marks = model(toks, 2)
+    assert (got, got_marks) == (want, want_marks)

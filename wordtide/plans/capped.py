@@ -77,7 +77,10 @@ def batch_step_functions(tokens: DataFrame, order_cols: Sequence[str], cap: int)
 def _exact_marks(spark: SparkSession, tokens: DataFrame, guess: DataFrame, order_cols: Sequence[str],
                  cap: int) -> DataFrame:
     """Exact capped ``mark_before`` per (source, batch) by fixpoint iteration."""
-    steps = (batch_step_functions(tokens, order_cols, cap)
+    # A token behind the first ``cap`` tokens of its own post is never among
+    # the first ``cap`` candidates, whatever the mark: those tokens precede it.
+    firsts = top_k(tokens, ["source", "batch", "post_id"], [F.col(c).asc() for c in order_cols], cap, "_rn")
+    steps = (batch_step_functions(firsts.drop("_rn"), order_cols, cap)
              .groupBy("source", "batch")
              .agg(F.sort_array(F.collect_list(F.struct("q", "g"))).alias("fn")))
     w = Window.partitionBy("source").orderBy("batch")
