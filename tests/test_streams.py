@@ -112,3 +112,16 @@ def test_trend_stream_restart_reports_each_window_once(spark, tmp_path):
     got = read_epochs(spark, str(twice / "out" / "top")).select(*cols)
     assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
     assert rows_spark(got) == rows_spark(want)
+
+
+def test_live_trends_of_one_trigger_are_the_overall_top(spark, sf01):
+    from wordtide.streaming import live
+    from wordtide.sources.tables import read_table
+    got = live.popular_hashtags_live_query(spark, sf01)
+    counts = (ht.hashtag_occurrences(read_table(spark, sf01, "statuses"))
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("n")).collect())
+    top = sorted(counts, key=lambda r: (-r.n, r.tag))[:10]
+    want = [(i + 1, r.tag, r.n) for i, r in enumerate(top)]
+    for length in (60, 10):
+        rows = sorted((r.rank, r.tag, r.n) for r in got.where(F.col("window_seconds") == length).collect())
+        assert rows == want, length
