@@ -9,13 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordtide.session import materialize, scratch_path
 from wordtide.sources.tables import spread, table_path
 
-__all__ = ["byte_view", "corpus_table", "hashed_words", "materialize", "mix64", "scratch_path", "shingle_hashes",
-           "text_slices"]
-
 #: Odd multiplier of the polynomial word hash, and its inverse modulo 2**64.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -108,3 +105,43 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iter
         to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
         yield batch.slice(at, to - at)
         at = to
+
+
+def dealt(groups: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each group number that occurs, with the group's values of each column as bytes."""
+    order = np.argsort(groups, kind="stable")
+    present, first = np.unique(groups[order], return_index=True)
+    cuts = [*first.tolist(), len(order)]
+    out = {"group": pa.array(present.astype(np.int32))}
+    for name, values in columns.items():
+        values = values[order]
+        out[name] = pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+    return pa.record_batch(out)
+
+
+def undealt(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """All values of one column that ``dealt`` turned into bytes."""
+    return np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
+
+
+#: Bits of a hash filter; 2 MB at any size of corpus.
+FILTER_BITS = 24
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A filter of fixed size that knows the 64-bit values in the only column of ``hashes``.
+
+    It lets through every value it was given, and others the more often the more
+    it was given.  What passes still has to be compared.
+    """
+    slots = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("slot"))
+    words = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    for row in slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toLocalIterator():
+        words[row["at"]] = row["bits"] & (1 << 64) - 1
+    return words
+
+
+def passing(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of the hashes that a filter lets through."""
+    slots = hashes >> np.uint64(64 - FILTER_BITS)
+    return np.flatnonzero(words[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))

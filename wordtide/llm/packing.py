@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, materialize, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, text_slices
+from wordtide.session import materialize
 
 SEQUENCE = 2048
 #: Pieces that one task packs together.

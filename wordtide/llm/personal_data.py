@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, materialize, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, hash_filter, hashed_words, passing, text_slices
+from wordtide.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of a protected value that may give it away.
@@ -39,8 +40,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
-#: Bits of the filter that says which words can be related terms; 2 MB at any size of corpus.
-_FILTER_BITS = 24
 
 
 def passes_luhn(digits: str) -> bool:
@@ -126,8 +125,7 @@ def _documents_with(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> I
     for batch in batches:
         for part in text_slices(batch, "text"):
             words, _, _, first = hashed_words(*byte_view(part.column("text")))
-            slots = (words >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-            kept = np.flatnonzero(allowed[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+            kept = passing(allowed, words)
             text_of = np.searchsorted(first, kept, "right")
             pair = np.unique(np.rec.fromarrays([words[kept], text_of], names="word,text")) if len(kept) else np.rec.fromarrays([words[:0], text_of], names="word,text")
             held.append(np.unique(pair["word"], return_counts=True))
@@ -151,11 +149,7 @@ def revealing_terms(scanned: DataFrame, texts: DataFrame) -> DataFrame:
     near = scanned.where(F.size("near") > 0).select("_row", F.explode("near").alias("x")).select("_row", "x.value", "x.term").distinct()
     together = near.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TOGETHER)
     together = materialize(together, "terms-near-values")
-    slots = together.select(F.shiftrightunsigned("term", 64 - _FILTER_BITS).alias("slot"))
-    allowed = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    for row in slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toLocalIterator():
-        allowed[row["at"]] = row["bits"] & (1 << 64) - 1
-    allowed = allowed.view(np.uint8)
+    allowed = hash_filter(together.select("term"))
     in_corpus = (texts.select("text").mapInArrow(lambda batches: _documents_with(batches, allowed), "term long, n long")
                  .groupBy("term").agg(F.sum("n").alias("n_term")))
     with_value = scanned.where(F.size("near") > 0).select("_row", F.explode(F.array_distinct("near.value")).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))

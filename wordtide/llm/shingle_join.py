@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, materialize, mix64, shingle_hashes, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, dealt, hashed_words, mix64, shingle_hashes, text_slices, undealt
+from wordtide.session import materialize
 
 SHINGLE = 5
 #: Least similarity of linked sets, as 3 / 4.
@@ -83,20 +84,13 @@ def _dealt(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Record
         if not tokens:
             continue
         token, owner = np.concatenate(tokens), np.concatenate(owners)
-        group = (token % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(groups + 1))
-        token, owner = (token // np.uint64(groups))[order], owner[order]
-        full = np.flatnonzero(np.diff(cuts))
         # with 256 groups or more, what is left of a 40-bit hash fits into 32 bits
-        yield pa.record_batch({"group": pa.array(full.astype(np.int32)), "tokens": pa.array([token[cuts[g]:cuts[g + 1]].astype(np.uint32).tobytes() for g in full], pa.binary()),
-                               "owners": pa.array([owner[cuts[g]:cuts[g + 1]].tobytes() for g in full], pa.binary())})
+        yield dealt(token % np.uint64(groups), {"tokens": (token // np.uint64(groups)).astype(np.uint32), "owners": owner})
 
 
 def _shared(key: tuple, group: pa.Table) -> pa.Table:
     """The hashes that more than one set has, with their number of sets."""
-    token = np.concatenate([np.frombuffer(x, np.uint32) for x in group.column("tokens").to_pylist()])
-    owner = np.concatenate([np.frombuffer(x, np.int64) for x in group.column("owners").to_pylist()])
+    token, owner = undealt(group, "tokens", np.uint32), undealt(group, "owners", np.int64)
     order = np.lexsort((owner, token))
     token, owner = token[order], owner[order]
     new = np.concatenate(([True], (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])))
