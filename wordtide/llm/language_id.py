@@ -133,10 +133,10 @@ def label_words(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
     return starts, _decode(scores, first), letters, first
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Main language and language spans of every row of ``docs`` (``doc_id``, ``text``).
+def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Main language and language spans of every row of ``docs``, with the columns to ``keep``.
 
-    Returns ``doc_id``, ``lang_pred``, ``score`` (the language's share of the
+    Adds ``lang_pred``, ``score`` (the language's share of the
     letters) and ``spans``, as ``language:start:end`` in characters.  A null
     text, a text without letters and any text under an untrained model are
     ``und`` with score 0 and no spans.
@@ -166,11 +166,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     for i, lang, a, b in zip(text_of[turn], names[label[turn]], place[starts[turn]] - base, place[until] - base, strict=True):
                         if found[i]:
                             spans[i] += f"{',' * bool(spans[i])}{lang}:{a}:{b}"
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "lang_pred": pa.array(names[winner], pa.string()),
+                yield pa.record_batch({**{name: part.column(name) for name in keep}, "lang_pred": pa.array(names[winner], pa.string()),
                                        "score": pa.array(score), "spans": pa.array(spans, pa.string())})
 
-    return (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)).alias("lettered"), "text")
-            .mapInArrow(run, "doc_id long, lang_pred string, score double, spans string"))
+    lettered = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)).alias("lettered")
+    fields = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return (docs.select(*keep, *{"text"}.difference(keep), lettered)
+            .mapInArrow(run, f"{fields}, lang_pred string, score double, spans string"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -186,3 +188,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents")
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
     return identify(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def keep_identified(docs: DataFrame, least_share: float = 0.4) -> DataFrame:
+    """The documents whose main language is known and covers at least ``least_share`` of the letters.
+
+    ``lang`` becomes the language that was found.  Learns from the labelled
+    documents among ``docs``.  Repeated rows stay repeated.
+    """
+    docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
+    found = identify(docs, model, keep=("doc_id", "text", "source", "n_chars"))
+    return (found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_share))
+            .select("doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars"))
