@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.corpus import byte_view, corpus_table, dealt, hashed_words, mix64, shingle_hashes, text_slices, undealt
+from wordtide.llm.corpus import byte_view, corpus_table, dealt, hash_filter, hashed_words, mix64, passing, shingle_hashes, text_slices, undealt
 from wordtide.session import materialize
 
 SHINGLE = 5
@@ -164,6 +164,11 @@ def _linked(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([find(i) for i in range(len(root))])
 
 
+def _allowed(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pa.array(passing(allowed, batch.column("key").to_numpy().view(np.uint64))))
+
+
 def _links(group: pa.Table) -> pa.Table:
     keys = group.column("key").to_numpy()
     sets = [_unpacked(x) for x in group.column("tokens").to_pylist()]
@@ -194,7 +199,11 @@ def linked_documents(docs: DataFrame) -> DataFrame:
                        .select("key", F.explode(F.slice("found", least + 1, F.size("found"))).alias("x")).select("key", "x.token"), "shared-shingles")
     first = kept.groupBy("token").agg(F.min("key").alias("b"), F.max("key").alias("_last")).where("b <> _last")
     blocks = connected_components(kept.join(first, "token").select(F.col("key").alias("a"), "b").distinct())
-    links = _joined_blocks(materialize(blocks, "blocks"), whole.select("key", "n_shingles", "tokens"))
+    blocks = materialize(blocks, "blocks")
+    # most sets are in no block; a filter of fixed size keeps these out of the join
+    allowed = hash_filter(blocks.select("node"))
+    members = whole.select("key", "tokens").mapInArrow(lambda batches: _allowed(batches, allowed), "key long, tokens binary")
+    links = _joined_blocks(blocks, members)
     roots = connected_components(links)
     grouped = sets.select("doc_id", "n_shingles", "key").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     lowest = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
