@@ -95,25 +95,32 @@ def _whole_repeats(rows: pa.Table) -> pa.Table:
     new_run = new_anchor | np.concatenate(([True], whole[1:] != whole[:-1]))
     run = np.cumsum(new_run) - 1
     several = np.bincount(run)[run] > 1
-    runs_of = np.bincount(np.cumsum(new_anchor) - 1, new_run)  # different runs of each anchor
-    single = np.bincount(np.cumsum(new_anchor) - 1, ~several)
-    open_anchors = anchor[new_anchor][(runs_of > 1) & (single > 0)]
+    of_anchor = np.cumsum(new_anchor) - 1
+    runs_of, singles = np.bincount(of_anchor, new_run), np.bincount(of_anchor, ~several)
+    doc, first = undealt(rows, "doc", np.int64), undealt(rows, "first", np.int32).astype(np.int64)
     at = order[several]
-    first = undealt(rows, "first", np.int32)[at].astype(np.int64)
-    found = pa.table({"doc": undealt(rows, "doc", np.int64)[at], "first": first, "until": first + undealt(rows, "more", np.uint8)[at] + LENGTH,
-                      "anchor": pa.nulls(len(at), pa.int64())})
-    none = pa.nulls(len(open_anchors), pa.int64())
-    return pa.concat_tables([found, pa.table({"doc": none, "first": none, "until": none, "anchor": open_anchors.view(np.int64)})])
+    found = pa.table({"doc": doc[at], "first": first[at], "until": first[at] + undealt(rows, "more", np.uint8)[at] + LENGTH,
+                      "anchor": pa.nulls(len(at), pa.int64()), "run": pa.nulls(len(at), pa.int64())})
+    # of each different run with such an anchor, one is enough to compare the others with
+    open_runs = np.flatnonzero(new_run & ((runs_of > 1) & (singles > 0))[of_anchor])
+    none = pa.nulls(len(open_runs), pa.int64())
+    return pa.concat_tables([found, pa.table({"doc": none, "first": none, "until": none, "anchor": anchor[open_runs].view(np.int64),
+                                              "run": _run_keys(whole[open_runs], doc[order[open_runs]]).view(np.int64)})])
 
 
-def _open_runs(batches: Iterator[pa.RecordBatch], allowed: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """Texts of the runs whose anchors must be looked into; of equal runs in a batch, one."""
+def _run_keys(whole: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    return mix64(whole ^ doc.view(np.uint64))
+
+
+def _open_runs(batches: Iterator[pa.RecordBatch], anchors: np.ndarray, runs: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
+    """Texts of the runs that must be looked into, which pass both filters; of equal runs in a batch, one."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             data, offsets = byte_view(part.column("text"))
             docs = part.column("doc").to_numpy()
             for anchor, whole, text, first, last, place in window_runs(data, offsets):
-                at = passing(allowed, anchor)
+                at = passing(anchors, anchor)
+                at = at[passing(runs, _run_keys(whole[at], docs[text[at]]))]
                 at = at[np.unique(whole[at], return_index=True)[1]]
                 if len(at):
                     yield pa.record_batch({
@@ -224,11 +231,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     groups = max(64, int((texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS))
     long = texts.where(F.octet_length("text") >= LENGTH)
     found = materialize(long.mapInArrow(lambda batches: _runs(batches, groups), "group int, anchor binary, whole binary, doc binary, first binary, more binary")
-                        .groupBy("group").applyInArrow(_whole_repeats, "doc long, first long, until long, anchor long"), "repeated-runs")
-    allowed = hash_filter(found.where("anchor IS NOT NULL").select("anchor"))
-    looked_into = (long.mapInArrow(lambda batches: _open_runs(batches, allowed, groups * 4), "group int, anchor long, doc long, first long, before long, text binary")
+                        .groupBy("group").applyInArrow(_whole_repeats, "doc long, first long, until long, anchor long, run long"), "repeated-runs")
+    anchors, runs = (hash_filter(found.where("anchor IS NOT NULL").select(name)) for name in ("anchor", "run"))
+    looked_into = (long.mapInArrow(lambda batches: _open_runs(batches, anchors, runs, groups * 4), "group int, anchor long, doc long, first long, before long, text binary")
                    .groupBy("group").applyInArrow(_partial_repeats, "doc long, first long, until long"))
-    return found.where("anchor IS NULL").drop("anchor").unionByName(looked_into)
+    return found.where("anchor IS NULL").drop("anchor", "run").unionByName(looked_into)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -239,7 +246,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
-    spans = repeated_spans(texts.select("doc", "text")).groupBy("doc").agg(F.collect_set(F.struct("first", "until")).alias("spans"))
+    spans = materialize(repeated_spans(texts.select("doc", "text")).groupBy("doc").agg(F.collect_set(F.struct("first", "until")).alias("spans")), "repeated-spans")
+    # only texts that can have spans are sent through the join
+    allowed = hash_filter(spans.select("doc"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,7 +267,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                                    "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    return texts.join(spans, "doc", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    def chosen(batches: Iterator[pa.RecordBatch], with_spans: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mask = np.zeros(len(batch), bool)
+            mask[passing(allowed, batch.column("doc").to_numpy().view(np.uint64))] = True
+            yield batch.filter(pa.array(mask == with_spans))
+
+    some, others = (texts.mapInArrow(lambda batches, k=k: chosen(batches, k), "doc_id long, text string, doc long") for k in (True, False))
+    whole = others.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    out = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return some.join(spans, "doc", "left").mapInArrow(run, out).unionByName(whole.mapInArrow(run, out))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
