@@ -107,6 +107,19 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iter
         at = to
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The values as compressed bytes; equal places of all numbers stand together, as the high ones rarely vary."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(value: bytes, kind: type) -> np.ndarray:
+    """The values that ``squeezed`` turned into bytes."""
+    planes = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def dealt(groups: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row for each group number that occurs, with the group's values of each column as bytes."""
     order = np.argsort(groups, kind="stable")
@@ -115,13 +128,13 @@ def dealt(groups: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     out = {"group": pa.array(present.astype(np.int32))}
     for name, values in columns.items():
         values = values[order]
-        out[name] = pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+        out[name] = pa.array([squeezed(values[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
     return pa.record_batch(out)
 
 
 def undealt(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     """All values of one column that ``dealt`` turned into bytes."""
-    return np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
+    return np.concatenate([restored(x, kind) for x in rows.column(name).to_pylist()])
 
 
 #: Bits of a hash filter; 2 MB at any size of corpus.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, restored, squeezed, text_slices
 from wordtide.llm.elias_fano import PairTrie
 from wordtide.session import materialize
 
@@ -53,18 +53,18 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, tokens = np.unique(np.concatenate((np.insert(words, first[1:], END), [END])), return_inverse=True)
             ids = part.column("doc_id")
             yield pa.record_batch({
-                "chunk": part.column("row")[:1], "docs": pa.array([np.array([-1 if x is None else x for x in ids.to_pylist()], np.int64).tobytes()]),
-                "held": pa.array([np.array(part.column("held").to_pylist(), bool).tobytes()]), "sizes": pa.array([(np.diff(first) + 1).astype(np.int32).tobytes()]),
-                "words": pa.array([words.tobytes()]), "tokens": pa.array([tokens[:-1].astype(np.uint32).tobytes()])})
+                "chunk": part.column("row")[:1], "docs": pa.array([squeezed(np.array([-1 if x is None else x for x in ids.to_pylist()], np.int64))]),
+                "held": pa.array([squeezed(np.array(part.column("held").to_pylist(), bool))]), "sizes": pa.array([squeezed((np.diff(first) + 1).astype(np.int32))]),
+                "words": pa.array([squeezed(words)]), "tokens": pa.array([squeezed(tokens[:-1].astype(np.uint32))])})
 
 
 class _Chunk:
     """One stored chunk, and its different pairs in the order in which the model is asked for them."""
 
     def __init__(self, row: dict) -> None:
-        self.docs, self.held = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["held"], bool)
-        self.sizes, self.words = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+        self.docs, self.held = restored(row["docs"], np.int64), restored(row["held"], bool)
+        self.sizes, self.words = restored(row["sizes"], np.int32), restored(row["words"], np.uint64)
+        self.tokens = restored(row["tokens"], np.uint32).astype(np.int64)
         self.trained = ~np.repeat(self.held, self.sizes)
 
     def word_counts(self) -> np.ndarray:
@@ -90,7 +90,7 @@ def _seen_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
             seen = chunk.words[chunk.word_counts() > 0]
             part = seen % np.uint64(parts)
             for p in np.unique(part).tolist():
-                yield pa.record_batch({"part": pa.array([p], pa.int32()), "words": pa.array([seen[part == p].tobytes()])})
+                yield pa.record_batch({"part": pa.array([p], pa.int32()), "words": pa.array([squeezed(seen[part == p])])})
 
 
 def _questions(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -105,14 +105,14 @@ def _questions(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
             cuts, pair_cuts = np.searchsorted(part[order], np.arange(parts + 1)), np.searchsorted(of_pair[pair_order], np.arange(parts + 1))
             for p in np.flatnonzero(np.diff(cuts)).tolist():
                 w, q = order[cuts[p]:cuts[p + 1]], pair_order[pair_cuts[p]:pair_cuts[p + 1]]
-                yield pa.record_batch({"part": pa.array([p], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int64()), "words": pa.array([chunk.words[w].tobytes()]),
-                                       "counts": pa.array([counts[w].astype(np.int32).tobytes()]), "pairs_of": pa.array([pairs_of[w].astype(np.int32).tobytes()]),
-                                       "contexts": pa.array([contexts[q].tobytes()]), "pair_counts": pa.array([pair_counts[q].astype(np.int32).tobytes()])})
+                yield pa.record_batch({"part": pa.array([p], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int64()), "words": pa.array([squeezed(chunk.words[w])]),
+                                       "counts": pa.array([squeezed(counts[w].astype(np.int32))]), "pairs_of": pa.array([squeezed(pairs_of[w].astype(np.int32))]),
+                                       "contexts": pa.array([squeezed(contexts[q])]), "pair_counts": pa.array([squeezed(pair_counts[q].astype(np.int32))])})
 
 
 def _answers(rows: pa.Table, total: int, distinct: int) -> pa.Table:
     """Build one part of the model from all chunks' counts, and look up what each chunk asks for."""
-    column = lambda name, kind: [np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
+    column = lambda name, kind: [restored(x, kind) for x in rows.column(name).to_pylist()]
     asked, pairs_of, contexts = column("words", np.uint64), column("pairs_of", np.int32), column("contexts", np.uint32)
     words, at = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.bincount(at, np.concatenate(column("counts", np.int32)), len(words)).astype(np.int64)
@@ -127,8 +127,8 @@ def _answers(rows: pa.Table, total: int, distinct: int) -> pa.Table:
     found, pair_codes = [], []
     for own, n, before in zip(asked, pairs_of, contexts, strict=True):
         number = trie.find_words(own)
-        found.append(counts[number].tobytes())
-        pair_codes.append(trie.find_pairs(np.repeat(number, n), before).tobytes())
+        found.append(squeezed(counts[number]))
+        pair_codes.append(squeezed(trie.find_pairs(np.repeat(number, n), before)))
     return pa.table({"chunk": rows.column("chunk"), "part": rows.column("part"), "found": pa.array(found, pa.binary()), "codes": pa.array(pair_codes, pa.binary())})
 
 
@@ -141,8 +141,8 @@ def _scores(chunks: pa.Table, answers: pa.Table, parts: int, total: int, distinc
         counts, codes = np.zeros(len(chunk.words), np.int64), np.zeros(len(word), np.uint8)
         order, pair_order = np.argsort(chunk.words % np.uint64(parts), kind="stable"), np.argsort((chunk.words % np.uint64(parts))[word], kind="stable")
         answered = sorted(zip(*(answers.column(c).to_pylist() for c in ("part", "found", "codes")), strict=True))
-        counts[order] = np.concatenate([np.frombuffer(x[1], np.int64) for x in answered])
-        codes[pair_order] = np.concatenate([np.frombuffer(x[2], np.uint8) for x in answered])
+        counts[order] = np.concatenate([restored(x[1], np.int64) for x in answered])
+        codes[pair_order] = np.concatenate([restored(x[2], np.uint8) for x in answered])
         single = (counts + 0.5) / (total + 0.5 * (distinct + 1))
         above = np.where(codes > 0, _LOWEST + _STEP * (codes.astype(float) - 1), np.log10(SMOOTHING * single[word]))
         pair_score = above - np.log10(counts[before] + SMOOTHING)
@@ -169,7 +169,7 @@ def score_documents(docs: DataFrame, held: Column) -> DataFrame:
     parts = max(16, int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS))
 
     def sizes(rows: pa.Table) -> pa.Table:
-        return pa.table({"n": [len(np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows.column("words").to_pylist()])))]})
+        return pa.table({"n": [len(np.unique(np.concatenate([restored(x, np.uint64) for x in rows.column("words").to_pylist()])))]})
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
