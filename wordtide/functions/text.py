@@ -38,11 +38,10 @@ def split_words(title: Column | str) -> Column:
 
 def strip_terms(word: Column | str, terms: Sequence[str]) -> Column:
     """Delete every occurrence of each term, one pass per term in list order."""
-    out = _col(word)
-    for term in terms:
-        if term:
-            out = F.replace(out, F.lit(term), F.lit(""))
-    return out
+    wanted = [t for t in terms if t]
+    if not wanted:
+        return _col(word)
+    return F.aggregate(F.array(*map(F.lit, wanted)), _col(word), lambda out, term: F.replace(out, term, F.lit("")))
 
 
 def strip_strong(text: Column | str) -> Column:
@@ -90,7 +89,7 @@ def hashtag_word(tag: Column | str) -> Column:
 
 def normalise_term(term: Column | str) -> Column:
     """Watch-term form: trimmed of white space, leading ``#`` removed, lower case."""
-    t = F.regexp_replace(_col(term), r"^\s+|\s+$", "")
+    t = F.regexp_replace(_col(term), r"(?U)^\s+|\s+$", "")
     return F.lower(F.regexp_replace(t, r"^#+", ""))
 
 

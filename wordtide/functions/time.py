@@ -6,7 +6,7 @@ means the same instant range whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Patterns of the two document shapes (Java DateTimeFormatter letters); the
@@ -36,6 +36,11 @@ def hour_of(ts: Column | str) -> Column:
     return floor_to(ts, 3600)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC date of an instant."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), bucket_index(ts, 86_400).cast("int"))
+
+
 def millis_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole milliseconds from ``earlier`` to ``later``, truncated toward zero."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
@@ -48,8 +53,12 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return F.when(diff >= 0, F.floor(diff / 1_000_000)).otherwise(F.ceil(diff / 1_000_000)).cast("bigint")
 
 
-def utc_format(spark: SparkSession, ts: Column | str, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text with ``pattern`` plus ``+0000``."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+def utc_format(ts: Column | str, pattern: str) -> Column:
+    """Format an instant as UTC wall-clock text with ``pattern`` plus ``+0000``.
+
+    The wall clock is counted from the epoch, so hours that the session zone
+    repeats or skips do not matter.
+    """
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     return F.concat(F.date_format(wall, pattern), F.lit(UTC_SUFFIX))

@@ -109,12 +109,10 @@ def tracked_status_ids(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
     return dedup.select("status_id", "created_at", term_hits("text", terms).alias("n_terms"))
 
 
-def active_terms(watch_terms: DataFrame, max_terms: int = 100_000) -> list[str]:
+def active_terms(watch_terms: DataFrame) -> list[str]:
     """Normalised active watch terms (a small configuration list)."""
     rows = (watch_terms.where(F.col("active"))
-            .select(tx.normalise_term("term").alias("t")).distinct().limit(max_terms + 1).collect())
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} active watch terms; match them with a join instead")
+            .select(tx.normalise_term("term").alias("t")).distinct().collect())
     return [r.t for r in rows if r.t is not None]
 
 

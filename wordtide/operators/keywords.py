@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import text as tx
 
-# Word lists are configuration; above these sizes they stop being literals.
-MAX_NOISE_TERMS = 1_000
-MAX_INLINE_STOP_WORDS = 50_000
-
 
 def noise_list(noise_terms: DataFrame) -> list[str]:
     """Noise terms in ``seq`` order (a small configuration table)."""
-    rows = noise_terms.orderBy("seq").select("term").limit(MAX_NOISE_TERMS + 1).collect()
-    if len(rows) > MAX_NOISE_TERMS:
-        raise ValueError(f"more than {MAX_NOISE_TERMS} noise terms")
-    return [r.term for r in rows if r.term]
+    return [r.term for r in noise_terms.orderBy("seq").select("term").collect() if r.term]
 
 
 def with_word_count(records: DataFrame) -> DataFrame:
@@ -28,26 +21,26 @@ def with_word_count(records: DataFrame) -> DataFrame:
 
 
 def explode_words(records: DataFrame, noise: Sequence[str]) -> DataFrame:
-    """One row per word position: ``pos``, the raw ``token`` and the cleaned ``word``."""
-    return (records.select("*", F.posexplode(tx.split_words("title")).alias("pos", "token"))
-            .withColumn("pos", F.col("pos").cast("int"))
-            .withColumn("word", tx.strip_terms("token", noise)))
+    """One row per word position: ``pos`` and the cleaned ``word``.
+
+    The noise is deleted from the title's words before they become rows.  A
+    term with a space in it can match no word.
+    """
+    terms = [t for t in noise if tx.SPACE not in t]
+    words = F.transform(tx.split_words("title"), lambda w: tx.strip_terms(w, terms))
+    return (records.select("*", F.posexplode(words).alias("pos", "word"))
+            .withColumn("pos", F.col("pos").cast("int")))
 
 
 def drop_stop_words(df: DataFrame, stop_words: DataFrame | Sequence[str], col: str = "word") -> DataFrame:
     """Drop empty words, ``,``, ``.`` and exact stop-list matches.
 
-    A stop list up to ``MAX_INLINE_STOP_WORDS`` entries becomes a hash-set
-    membership test inside generated code; a larger one is an anti join
-    whose strategy the optimizer picks from its size.
+    A list of words is a membership test inside generated code; a table is an
+    anti join whose strategy the optimizer picks from its size.
     """
     base = df.where(~F.col(col).isin(tx.ALWAYS_DROPPED))
     if not isinstance(stop_words, DataFrame):
         words = sorted({w for w in stop_words if w is not None})
         return base.where(~F.col(col).isin(words)) if words else base
-    rows = stop_words.select("word").distinct().limit(MAX_INLINE_STOP_WORDS + 1).collect()
-    if len(rows) <= MAX_INLINE_STOP_WORDS:
-        words = sorted(r.word for r in rows if r.word is not None)
-        return base.where(~F.col(col).isin(words)) if words else base
     stop = stop_words.select(F.col("word").alias("_stop")).distinct()
     return base.join(stop, F.col(col) == F.col("_stop"), "left_anti")

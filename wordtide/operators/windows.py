@@ -8,8 +8,9 @@ the L/S windows that contain it (instead of copying every raw occurrence).
 Windows are grouped into blocks of consecutive window starts.  A pane row
 is shuffled once to each block holding one of its windows and copied into
 those windows only after the shuffle, so the exchange carries about one row
-per pane rather than L/S.  Summing per window and ranking per window then
-run on the block partitioning with no further exchange.
+per pane rather than L/S.  The counted keys, such as tags, are part of the
+partitioning, so a busy hour spreads over many tasks.  Summing needs no further
+exchange, and ranking sends only each task's best rows of a window.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ BLOCK_WINDOWS = 10
 
 
 def blocked_windows(panes: DataFrame, length_s: int, slide_s: int, block_s: int | None = None,
-                    pane_col: str = "pane_start") -> DataFrame:
-    """Pane rows copied into their windows, hash-partitioned by block of windows.
+                    pane_col: str = "pane_start", keys: Sequence[str] = ()) -> DataFrame:
+    """Pane rows copied into their windows, hash-partitioned by block of windows and ``keys``.
 
     A block holds the windows whose start lies in one epoch-aligned span of
     ``block_s`` seconds (``BLOCK_WINDOWS`` window lengths by default).  Adds
@@ -55,7 +56,7 @@ def blocked_windows(panes: DataFrame, length_s: int, slide_s: int, block_s: int
 
     routed = (panes.select("*", F.explode(F.sequence(block_of(p - (k - 1) * step), block_of(p)))
                            .alias(WINDOW_BLOCK))
-              .repartition(WINDOW_BLOCK))
+              .repartition(WINDOW_BLOCK, *keys))
     mine = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
                     lambda j: block_of(p - j.cast("bigint") * step) == F.col(WINDOW_BLOCK))
     start = p - F.col("_k").cast("bigint") * step
@@ -68,7 +69,7 @@ def blocked_windows(panes: DataFrame, length_s: int, slide_s: int, block_s: int
 def sliding_counts(pane_counts: DataFrame, length_s: int, slide_s: int,
                    keys: Sequence[str], value: str = "n", block_s: int | None = None) -> DataFrame:
     """Sum pane counts per ``(window_block, window_start, window_end, *keys)``."""
-    return (blocked_windows(pane_counts, length_s, slide_s, block_s)
+    return (blocked_windows(pane_counts, length_s, slide_s, block_s, keys=keys)
             .groupBy(WINDOW_BLOCK, "window_start", "window_end", *keys)
             .agg(F.sum(value).cast("bigint").alias(value)))
 

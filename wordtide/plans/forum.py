@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import text as tx
-from wordtide.functions.time import FORUM_TS_PATTERN, floor_to, hour_of, utc_format
+from wordtide.functions.time import FORUM_TS_PATTERN, floor_to, hour_of, utc_date, utc_format
 from wordtide.operators import gate as gt
 from wordtide.operators import keywords as kw
 from wordtide.operators import listings as ls
@@ -71,7 +71,7 @@ class ForumRun:
 
 def forum_run(pages: DataFrame, boards: DataFrame, noise: Sequence[str],
               stop_words: DataFrame | Sequence[str], start_marks: DataFrame | None = None) -> ForumRun:
-    """Run the uncapped forum keyword gate over page snapshots."""
+    """Run the forum keyword gate over page snapshots."""
     records = materialize(kw.with_word_count(page_records(pages, boards)))
     usable = ls.usable_pages(pages).join(boards.select("source"), "source", "left_semi")
     passing, marks = gt.gate(records, "batch_id", usable.select("source", "batch_id"), start_marks)
@@ -103,25 +103,27 @@ def board_marks(marks: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def run_forum_keywords(spark: SparkSession, pages_path: str, boards_path: str, output_path: str,
-                       noise: Sequence[str], stop_words: Sequence[str], cap: int | None = None,
-                       marks_path: str | None = None) -> DataFrame:
+                       noise: Sequence[str], stop_words: Sequence[str], marks_path: str | None = None,
+                       start_marks_path: str | None = None) -> DataFrame:
     """Batch job: page snapshots to a keyword table and the per-board marks.
 
     Writes ``output_path/keywords`` (parquet) and the marks after the last
-    batch to ``marks_path`` (default ``output_path/marks``).  ``cap`` limits
-    the tokens each board batch may consider.
+    batch to ``marks_path`` (default ``output_path/marks``), and beside them
+    ``output_path/rejects``, what could not be used and why.  With
+    ``start_marks_path`` the run goes on from the marks of an earlier one.
     """
     pages = spark.read.schema(PAGE_SNAPSHOTS).parquet(pages_path)
     boards = spark.read.schema(BOARDS).parquet(boards_path)
-    if cap is None:
-        run = forum_run(pages, boards, noise, stop_words)
-        keywords, marks = run.keywords, run.marks
-    else:
-        from wordtide.plans.capped import capped_forum_run
-        keywords, marks = capped_forum_run(pages, boards, noise, stop_words, cap)
-    keywords.write.mode("overwrite").parquet(f"{output_path}/keywords")
+    start = spark.read.parquet(start_marks_path) if start_marks_path else None
+    run = forum_run(pages, boards, noise, stop_words, start)
+    run.keywords.write.mode("overwrite").parquet(f"{output_path}/keywords")
     pages_boards = boards.where(F.col("channel") == "pages") if "channel" in boards.columns else boards
-    board_marks(marks, pages_boards).write.mode("overwrite").parquet(marks_path or f"{output_path}/marks")
+    page_rejects(pages, boards).write.mode("overwrite").parquet(f"{output_path}/rejects")
+    marks = board_marks(run.marks, pages_boards)
+    if start is not None:
+        marks = (marks.join(start.select("source", F.col("mark").alias("_start")), "source", "left")
+                 .select("source", F.greatest("mark", "_start").alias("mark"), "last_batch_id"))
+    marks.write.mode("overwrite").parquet(marks_path or f"{output_path}/marks")
     return spark.read.parquet(f"{output_path}/keywords")
 
 
@@ -158,7 +160,7 @@ def forum_keywords_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_documents(spark: SparkSession, keywords: DataFrame, time_col: str) -> DataFrame:
     """Index documents for keyword rows: stable id ``source|post_id|word`` and a JSON body."""
-    body = F.to_json(F.struct(utc_format(spark, time_col, FORUM_TS_PATTERN).alias("@timestamp"),
+    body = F.to_json(F.struct(utc_format(time_col, FORUM_TS_PATTERN).alias("@timestamp"),
                               F.col("word").alias("word"), F.col("post_id").cast("string").alias("number")))
     doc_id = F.concat_ws("|", "source", F.col("post_id").cast("string"), "word")
     return keywords.select(doc_id.alias("doc_id"), "source", "post_id", "word", body.alias("body"),
@@ -315,8 +317,11 @@ def keyword_distinct_approx_query(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def page_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = read_table(spark, tables_dir, "page_snapshots")
-    boards = read_table(spark, tables_dir, "boards")
+    return page_rejects(read_table(spark, tables_dir, "page_snapshots"), read_table(spark, tables_dir, "boards"))
+
+
+def page_rejects(pages: DataFrame, boards: DataFrame) -> DataFrame:
+    """Pages and anchors that yield no post, with a reason."""
     null_int = F.lit(None).cast("int")
     null_str = F.lit(None).cast("string")
     no_response = pages.where(F.col("status").isNull() | F.col("html").isNull()).select(
@@ -336,3 +341,42 @@ def run_page_extraction(spark: SparkSession, tables_dir: str, output_path: str)
     """Write post records and, beside them, the rejects with their reasons."""
     forum_post_records_query(spark, tables_dir).write.mode("overwrite").parquet(f"{output_path}/records")
     page_quarantine_query(spark, tables_dir).write.mode("overwrite").parquet(f"{output_path}/rejects")
+
+
+def keyword_cooccurrence_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new posts use each pair of keywords, per board and UTC day.
+
+    Pairs are made within a post's own words, so their number is bounded by the
+    length of its title.
+    """
+    words = (timed_keywords(spark, tables_dir).groupBy("source", "post_id")
+             .agg(F.min("batch_at").alias("at"), F.array_sort(F.collect_set("word")).alias("words")))
+    return (words.select("source", "post_id", utc_date("at").alias("day"), "words", F.posexplode("words").alias("i", "word_a"))
+            .select("source", "day", "word_a", F.explode(F.slice("words", F.col("i") + 2, F.size("words"))).alias("word_b"))
+            .groupBy("source", "day", "word_a", "word_b").agg(F.count(F.lit(1)).alias("n_posts")))
+
+
+def board_poll_gaps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successive successful poll cycles of a board with missed ones between them.
+
+    ``n_shared`` counts the posts that both cycles list; 0 means that posts may
+    have left the listing page unseen.
+    """
+    pages = read_table(spark, tables_dir, "page_snapshots")
+    boards = read_table(spark, tables_dir, "boards")
+    good = pages.where(F.col("status").between(200, 299) & F.col("html").contains("</html>"))
+    cycles = (good.join(boards.select("source"), "source", "left_semi").groupBy("source", "batch_id")
+              .agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at")))
+    following = Window.partitionBy("source").orderBy("batch_id")
+    gaps = materialize(cycles.select("source", F.col("batch_id").alias("from_batch_id"), F.lead("batch_id").over(following).alias("to_batch_id"),
+                                     F.col("last_at").alias("from_at"), F.lead("first_at").over(following).alias("to_at"))
+                       .where(F.col("to_batch_id") - F.col("from_batch_id") > 1))
+    # each side of a gap names the cycle whose posts are wanted
+    sides = gaps.select("source", "from_batch_id", F.explode(F.array("from_batch_id", "to_batch_id")).alias("batch_id"))
+    posts = page_records(good.join(sides.select("source", "batch_id").distinct(), ["source", "batch_id"], "left_semi"), boards)
+    shared = (posts.select("source", "batch_id", "post_id").distinct().join(sides, ["source", "batch_id"])
+              .groupBy("source", "from_batch_id", "post_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 2)
+              .groupBy("source", "from_batch_id").agg(F.count(F.lit(1)).alias("n_shared")))
+    return (gaps.join(shared, ["source", "from_batch_id"], "left")
+            .select("source", "from_batch_id", "to_batch_id", (F.col("to_batch_id") - F.col("from_batch_id") - 1).alias("n_missed"),
+                    "from_at", "to_at", F.coalesce("n_shared", F.lit(0)).cast("bigint").alias("n_shared")))

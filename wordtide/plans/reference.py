@@ -16,7 +16,6 @@ SQL_DIR = Path(__file__).with_name("sql")
 QUERIES: dict[str, tuple[str, dict]] = {
     "hashtag_occurrences": ("hashtag_occurrences", {}),
     "hashtag_feed": ("hashtag_feed", {}),
-    "hashtag_feed_capped": ("hashtag_feed_capped", {}),
     "popular_hashtags_60s": ("popular_hashtags", {"length": 60}),
     "popular_hashtags_10s": ("popular_hashtags", {"length": 10}),
     "window_tag_counts": ("window_tag_counts", {}),
@@ -43,6 +42,8 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "keyword_running_counts": ("keyword_running_counts", {}),
     "hourly_top_keywords": ("hourly_top_keywords", {}),
     "keyword_first_seen": ("keyword_first_seen", {}),
+    "keyword_cooccurrence": ("keyword_cooccurrence", {}),
+    "board_poll_gaps": ("board_poll_gaps", {}),
     "page_fetch_health": ("page_fetch_health", {}),
     "top_keywords_sliding": ("top_keywords_sliding", {}),
     "post_keywords": ("post_keywords", {}),

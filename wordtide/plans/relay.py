@@ -120,7 +120,9 @@ def run_relay_keywords(spark: SparkSession, tables_dir: str, output_path: str,
         new_marks = board_marks(marks.withColumnRenamed("batch_start", "batch_id"), rb)
     keywords.write.mode("overwrite").parquet(f"{output_path}/keywords")
     relay_rejects(records, boards).write.mode("overwrite").parquet(f"{output_path}/rejects")
-    new_marks.write.mode("overwrite").parquet(f"{output_path}/marks")
+    # records up to the last one are done; a run that starts from these marks goes on behind it
+    done = records.agg((F.max("received_at") + F.expr("INTERVAL '0.000001' SECOND")).alias("saved_at"))
+    new_marks.select("source", "mark").join(F.broadcast(done)).write.mode("overwrite").parquet(f"{output_path}/marks")
     return spark.read.parquet(f"{output_path}/keywords")
 
 

@@ -18,8 +18,9 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); only
-    when neither is set does it create and register a folder of its own.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
+    neither is set, a local session gets a folder of its own; on a cluster that
+    is an error, as executors would write to their own disks.
     ``spark.checkpoint.dir`` is fixed when the context starts, so the folder
     is registered on the context rather than in the session settings.
     """
@@ -28,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wordtide-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
