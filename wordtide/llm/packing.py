@@ -18,6 +18,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,6 +35,8 @@ ISLANDS, EPOCHS, GENERATIONS, POPULATION = 3, 2, 12, 4
 ROOM = 8
 #: Words whose ids a worker remembers between batches.
 _REMEMBERED = 1_000_000
+#: Words encoded in one call.
+_ENCODED = 4096
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -47,9 +50,12 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets between them."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        first = np.concatenate(([0], np.cumsum([len(x) for x in found], dtype=np.int64)))
-        return np.fromiter((i for x in found for i in x), np.uint32, first[-1]), first
+        ids, lengths = [np.zeros(0, np.uint32)], [0]
+        for at in range(0, len(texts), _ENCODED):  # few at a time: an encoding takes far more memory than its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at:at + _ENCODED], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32))
+        return np.concatenate(ids), np.cumsum(lengths, dtype=np.int64)
 
     def of_texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every text, and the offsets between the texts."""
@@ -98,20 +104,26 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(vocabulary)
         for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
+            for part in text_slices(batch, "text"):
                 ids, first = words.of_texts(part.column("text"))
                 # special tokens are told apart by case, so texts with any are encoded whole
-                marked = {i: words.encode([t])[0] for i, t in enumerate(part.column("text").to_pylist()) if t and "<|" in t}
-                rows = []
+                texts = part.column("text")
+                special = np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<|"), False).to_numpy(zero_copy_only=False))
+                marked = {i: words.encode([texts[i].as_py()])[0] for i in special.tolist()}
+                rows, pieces = [], []
                 for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
                     own = np.append(marked.get(i, ids[first[i]:first[i + 1]]), np.uint32(0)).astype("<u4")
                     for k, at in enumerate(range(0, len(own), sequence)):
                         piece = own[at:at + sequence]
-                        rows.append((doc_id, k, at, len(piece), crc32(piece.tobytes()), piece if with_ids else None))
+                        rows.append((doc_id, k, at, len(piece), crc32(piece.tobytes())))
+                        pieces += [piece] * with_ids
                 columns = list(zip(*rows, strict=True))
                 out = {"doc_id": pa.array(columns[0], pa.int64()), "piece": pa.array(columns[1], pa.int32()), "start": pa.array(columns[2], pa.int64()),
                        "length": pa.array(columns[3], pa.int64()), "ids_crc32": pa.array(columns[4], pa.int64())}
-                yield pa.record_batch(out | ({"ids": pa.array(columns[5], pa.list_(pa.int32()))} if with_ids else {}))
+                if with_ids:
+                    out["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *columns[3]]), pa.int32()), pa.array(np.concatenate(pieces).view(np.int32)))
+                yield pa.record_batch(out)
+        pa.default_memory_pool().release_unused()  # the worker process lives on beside the next stages
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
