@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        # stored, so that Spark can split the join where one node has very many neighbours
+        low = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")), "edges-low")
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = materialize(large, "edges-large")
         low = large.groupBy("a").agg(F.min("b").alias("low"))

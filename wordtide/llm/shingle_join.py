@@ -206,7 +206,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     links = _joined_blocks(blocks, members)
     roots = connected_components(links)
     grouped = sets.select("doc_id", "n_shingles", "key").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    lowest = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # stored, so that Spark can split the join where one component has very many documents
+    lowest = materialize(grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")), "components")
     return (grouped.where("n_shingles > 0").join(lowest, "root").select("doc_id", "n_shingles", "component_id")
             .unionByName(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
