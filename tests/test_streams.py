@@ -3,12 +3,15 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import rows_spark
 from wordtide.operators import hashtags as ht
+from wordtide.operators import keywords as kw
 from wordtide.plans import feed, forum, trends
-from wordtide.sources.tables import STATUSES
+from wordtide.sources.tables import PAGE_SNAPSHOTS, STATUSES, read_table
 from wordtide.streaming import feed_stream, forum_stream, trends_stream
 from wordtide.streaming.common import read_epochs, run_to_end
 
@@ -50,6 +53,30 @@ def test_forum_stream_equals_batch(spark, sf01):
     assert rows_spark(got) == rows_spark(want)
 
 
+def run_forum_stream(spark, tables, folder):
+    """Run the forum stream over all pages landed in ``folder`` since the last run; returns all keywords so far."""
+    pages = spark.readStream.schema(PAGE_SNAPSHOTS).parquet(f"{folder}/pages")
+    noise = kw.noise_list(read_table(spark, tables, "noise_terms"))
+    run_to_end(forum_stream.start_forum_keywords_stream(
+        spark, pages, read_table(spark, tables, "boards"), noise, read_table(spark, tables, "stop_words"), f"{folder}/out", f"{folder}/checkpoint"))
+    return read_epochs(spark, f"{folder}/out/keywords").select(*forum.KEYWORD_COLUMNS)
+
+
+def test_forum_stream_goes_on_with_a_poll_cycle_that_landed_in_part(spark, sf01, tmp_path):
+    pages = read_table(spark, sf01, "page_snapshots")
+    middle = pages.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    early = (F.col("batch_id") < middle) | (F.col("batch_id") == middle) & (F.col("snapshot_id") % 2 == 0)
+    again = F.col("batch_id") == middle  # the whole cycle lands again with its second part
+    pages.where(early).write.mode("append").parquet(f"{tmp_path}/pages")
+    run_forum_stream(spark, sf01, tmp_path)
+    pages.where(~early | again).write.mode("append").parquet(f"{tmp_path}/pages")
+    got = run_forum_stream(spark, sf01, tmp_path)
+    assert rows_spark(got) == rows_spark(forum.forum_keywords_query(spark, sf01).select(*got.columns))
+    pages.where(F.col("batch_id") < middle).write.mode("append").parquet(f"{tmp_path}/pages")
+    with pytest.raises(StreamingQueryException, match="arrived after a later one"):
+        run_forum_stream(spark, sf01, tmp_path)
+
+
 def test_feed_stream_equals_batch(spark, sf01):
     got = feed_stream.hashtag_feed_stream_query(spark, sf01)
     want = feed.hashtag_feed_query(spark, sf01).select(*got.columns)
@@ -116,7 +143,6 @@ def test_trend_stream_restart_reports_each_window_once(spark, tmp_path):
 
 def test_live_trends_of_one_trigger_are_the_overall_top(spark, sf01):
     from wordtide.streaming import live
-    from wordtide.sources.tables import read_table
     got = live.popular_hashtags_live_query(spark, sf01)
     counts = (ht.hashtag_occurrences(read_table(spark, sf01, "statuses"))
               .groupBy("tag").agg(F.count(F.lit(1)).alias("n")).collect())

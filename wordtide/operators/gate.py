@@ -62,12 +62,20 @@ def join_marks(records: DataFrame, marks: DataFrame, batch_col: str,
 
 
 def gate(records: DataFrame, batch_col: str, batches: DataFrame | None = None,
-         start_marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+         start_marks: DataFrame | None = None,
+         open_batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Records of posts above their board's mark, and the per-batch mark table.
 
+    ``open_batches`` (``source, <batch_col>, batch_max``) are batches that an
+    earlier run has seen in part; their maxima count as if they were here.
+
     Returns ``(passing_records, marks)``; ``marks`` has ``source, <batch_col>,
     batch_max, mark_before, mark_after``.
     """
-    marks = running_marks(batch_maxima(records, batch_col, batches), batch_col, start_marks)
+    maxima = batch_maxima(records, batch_col, batches)
+    if open_batches is not None:
+        maxima = (maxima.unionByName(open_batches.select("source", batch_col, "batch_max"))
+                  .groupBy("source", batch_col).agg(F.max("batch_max").alias("batch_max")))
+    marks = running_marks(maxima, batch_col, start_marks)
     joined = join_marks(records, marks, batch_col)
     return joined.where(F.col("post_id") > F.col("mark_before")), marks

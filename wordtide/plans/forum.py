@@ -70,11 +70,13 @@ class ForumRun:
 
 
 def forum_run(pages: DataFrame, boards: DataFrame, noise: Sequence[str],
-              stop_words: DataFrame | Sequence[str], start_marks: DataFrame | None = None) -> ForumRun:
+              stop_words: DataFrame | Sequence[str], start_marks: DataFrame | None = None,
+              open_batches: DataFrame | None = None) -> ForumRun:
     """Run the forum keyword gate over page snapshots."""
     records = materialize(kw.with_word_count(page_records(pages, boards)))
     usable = ls.usable_pages(pages).join(boards.select("source"), "source", "left_semi")
-    passing, marks = gt.gate(records, "batch_id", usable.select("source", "batch_id"), start_marks)
+    passing, marks = gt.gate(records, "batch_id", usable.select("source", "batch_id"), start_marks,
+                             open_batches)
     tokens = kw.explode_words(passing.where(F.col("n_words") > 0), noise)
     kept = kw.drop_stop_words(tokens, stop_words)
     keywords = (kept.groupBy("source", "post_id", "word").agg(F.min("batch_id").alias("batch_id"))
