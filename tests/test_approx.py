@@ -55,10 +55,18 @@ def test_hourly_top_hashtags_approx(spark, sf01):
              occ.groupBy(hour_of("created_at").alias("hour"), "tag").agg(F.count(F.lit(1)).alias("n")).collect()}
     by_hour = {}
     for (hour, tag), n in exact.items():
-        by_hour.setdefault(hour, []).append((-n, tag))
+        by_hour.setdefault(hour, {})[tag] = n
+    got = {}
     for r in approx.collect():
-        assert r.n_approx == exact[(r.hour, r.tag)]
-        assert sorted(by_hour[r.hour])[r.rank - 1] == (-r.n_approx, r.tag)
+        got.setdefault(r.hour, []).append(r)
+    assert set(got) == set(by_hour)
+    for hour, counts in by_hour.items():
+        total, rows = sum(counts.values()), sorted(got[hour], key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, min(10, len(counts)) + 1))
+        assert all(abs(r.n_approx - counts[r.tag]) <= 0.001 * total for r in rows)
+        assert [r.n_approx for r in rows] == sorted((r.n_approx for r in rows), reverse=True)
+        tenth = sorted(counts.values())[-10:][0]
+        assert {t for t, n in counts.items() if n > tenth + 0.002 * total} <= {r.tag for r in rows}
 
 
 def test_status_delay_quantiles(spark, sf01):

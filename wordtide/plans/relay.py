@@ -207,20 +207,21 @@ def relay_redeliveries_query(spark: SparkSession, tables_dir: str, within_s: int
 def redeliveries(records: DataFrame, within_s: int = REDELIVERY_S) -> DataFrame:
     """Records that repeat the value of a record received at most ``within_s`` earlier.
 
-    The window runs per (value, hour) so one very frequent value never lands
-    in a single task; the first record of each such group looks up the last
-    record of the same value in the hour before.
+    The window runs per value and ``within_s`` seconds, so that a very frequent
+    value is spread over many tasks; the first record of each such group looks up
+    the last record of the same value in the seconds before, which is as far back
+    as a redelivery can reach.
     """
     recs = (records.where(F.col("value") != "")
-            .select("record_id", "received_at", "value", floor_to("received_at", 3600).alias("_h")))
-    w = Window.partitionBy("value", "_h").orderBy("record_id")
+            .select("record_id", "received_at", "value", floor_to("received_at", within_s).alias("_slot")))
+    w = Window.partitionBy("value", "_slot").orderBy("record_id")
     with_prev = (recs.withColumn("prev_id", F.lag("record_id").over(w))
                  .withColumn("prev_at", F.lag("received_at").over(w)))
-    last = (recs.groupBy("value", "_h")
+    last = (recs.groupBy("value", "_slot")
             .agg(F.max_by(F.struct("record_id", "received_at"), "record_id").alias("_last"))
-            .select("value", (F.col("_h") + F.expr("INTERVAL 1 HOUR")).alias("_h"),
+            .select("value", (F.col("_slot") + F.expr(f"INTERVAL {int(within_s)} SECONDS")).alias("_slot"),
                     F.col("_last.record_id").alias("b_id"), F.col("_last.received_at").alias("b_at")))
-    filled = (with_prev.join(last, ["value", "_h"], "left")
+    filled = (with_prev.join(last, ["value", "_slot"], "left")
               .select("record_id", "received_at", "value",
                       F.coalesce("prev_id", F.when(F.col("b_id") < F.col("record_id"), F.col("b_id"))).alias("original_record_id"),
                       F.when(F.col("prev_id").isNotNull(), F.col("prev_at"))

@@ -161,6 +161,8 @@ def hashtag_running_counts_query(spark: SparkSession, tables_dir: str, batch_s:
 # ------------------------------------------------------- approximate variants
 
 HLL_LG_K = 14
+# Tags that an hourly frequent-item sketch keeps count of.
+TRACKED_TAGS = 10_000
 
 
 def window_distinct_tags_approx(statuses: DataFrame, length_s: int, slide_s: int = SLIDE_S,
@@ -187,17 +189,20 @@ def window_distinct_tags_approx_query(spark: SparkSession, tables_dir: str) -> D
     return parts[0].unionByName(parts[1])
 
 
-def hourly_top_hashtags_approx_query(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    """Top tags per hour.
+def hourly_top_hashtags_approx_query(spark: SparkSession, tables_dir: str, k: int = TOP_K,
+                                     tracked: int = TRACKED_TAGS) -> DataFrame:
+    """Top tags per hour from frequent-item sketches.
 
-    Per-(hour, tag) counting is a partial-then-final hash aggregation whose
-    shuffle carries one row per tag and task, so the counts reported here are
-    exact, which is within any error bound.
+    Each task keeps one sketch of at most ``tracked`` tags per hour, so the
+    shuffle does not grow with the number of tags.  A count is off by at most
+    about 3.5 / ``tracked`` of the hour's occurrences.
     """
     occ = _occurrences(spark, tables_dir)
-    counts = occ.groupBy(hour_of("created_at").alias("hour"), "tag").agg(F.count(F.lit(1)).alias("n_approx"))
-    return (top_k(counts, ["hour"], [F.col("n_approx").desc(), F.col("tag").asc()], k)
-            .select("hour", "rank", "tag", "n_approx"))
+    top = F.expr(f"approx_top_k(tag, {int(k)}, {int(tracked)})")
+    ranked = F.array_sort(F.transform(top, lambda t: F.struct((-t["count"]).alias("minus"), t["item"].alias("tag"))))
+    return (occ.groupBy(hour_of("created_at").alias("hour")).agg(ranked.alias("top"))
+            .select("hour", F.posexplode("top").alias("pos", "t"))
+            .select("hour", (F.col("pos") + 1).alias("rank"), "t.tag", (-F.col("t.minus")).alias("n_approx")))
 
 
 def hashtag_author_reach_approx_query(spark: SparkSession, tables_dir: str, min_n: int = 20,
