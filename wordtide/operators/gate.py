@@ -72,10 +72,14 @@ def gate(records: DataFrame, batch_col: str, batches: DataFrame | None = None,
     Returns ``(passing_records, marks)``; ``marks`` has ``source, <batch_col>,
     batch_max, mark_before, mark_after``.
     """
-    maxima = batch_maxima(records, batch_col, batches)
-    if open_batches is not None:
-        maxima = (maxima.unionByName(open_batches.select("source", batch_col, "batch_max"))
-                  .groupBy("source", batch_col).agg(F.max("batch_max").alias("batch_max")))
-    marks = running_marks(maxima, batch_col, start_marks)
-    joined = join_marks(records, marks, batch_col)
-    return joined.where(F.col("post_id") > F.col("mark_before")), marks
+
+    def running(with_batches: DataFrame | None) -> DataFrame:
+        maxima = batch_maxima(records, batch_col, with_batches)
+        if open_batches is not None:
+            maxima = (maxima.unionByName(open_batches.select("source", batch_col, "batch_max"))
+                      .groupBy("source", batch_col).agg(F.max("batch_max").alias("batch_max")))
+        return running_marks(maxima, batch_col, start_marks)
+
+    # batches without records change no mark, so only who asks for the mark table has to list them
+    joined = join_marks(records, running(None), batch_col)
+    return joined.where(F.col("post_id") > F.col("mark_before")), running(batches)

@@ -16,7 +16,7 @@ from wordtide.functions.text import hashtag_word
 from wordtide.functions.time import hour_of
 from wordtide.operators import hashtags as ht
 from wordtide.operators.windows import WINDOW_BLOCK, blocked_windows, sliding_counts, top_k
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import STATUSES, read_table
 
 SLIDE_S = 2
 TOP_K = 10
@@ -77,6 +77,19 @@ def trend_report_lines(occurrences: DataFrame, length_s: int, slide_s: int = SLI
             .select(F.lit(length_s).alias("window_seconds"), "window_end", "l.line_no", "l.line"))
 
 
+def run_popular_hashtags(spark: SparkSession, statuses_path: str, output_path: str, windows_s: Sequence[int] = WINDOWS_S,
+                         slide_s: int = SLIDE_S, k: int = TOP_K, terms: Sequence[str] = ()) -> DataFrame:
+    """Batch job: rank the tags of stored statuses in sliding windows of each length, and write the ranks as a table.
+
+    With ``terms`` (lower case, without ``#``) only statuses that mention one of them count.
+    """
+    occurrences = ht.hashtag_occurrences(ht.tracked_rows(spark.read.schema(STATUSES).parquet(statuses_path), terms))
+    for i, length in enumerate(windows_s):
+        (popular_hashtags(occurrences, length, slide_s, k).withColumn("window_seconds", F.lit(length))
+         .write.mode("append" if i else "overwrite").parquet(output_path))
+    return spark.read.parquet(output_path)
+
+
 def _occurrences(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     return ht.hashtag_occurrences(read_table(spark, tables_dir, "statuses"), extra)
 
