@@ -214,8 +214,9 @@ def linked_documents(docs: DataFrame) -> DataFrame:
 
 def _joined_blocks(blocks: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) within the blocks.  A large block is cut by hash, and all pairs of its cuts are joined."""
-    sizes = blocks.groupBy("root").agg(F.ceil(F.count("*") / LEAF).cast("int").alias("n_leaves"))
-    members = (sets.join(blocks.withColumnRenamed("node", "key"), "key").join(sizes, "root")
+    sizes = materialize(blocks.groupBy("root").agg(F.ceil(F.count("*") / LEAF).cast("int").alias("n_leaves")), "block-sizes")
+    # sizes meet the narrow rows first, so that the sets of a large block never gather in one task
+    members = (sets.join(blocks.withColumnRenamed("node", "key").join(sizes, "root"), "key")
                .withColumn("leaf", F.when(F.col("n_leaves") > 1, F.pmod(F.xxhash64("key"), F.col("n_leaves"))).otherwise(0).cast("int")))
     others = F.sequence(F.lit(0), F.col("n_leaves") - 1)
     pairs = members.withColumn("other", F.explode(others)).select(
