@@ -181,6 +181,20 @@ def test_vector_searches(spark):
         assert [r.distance * 10_000 + r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == want
 
 
+@pytest.mark.parametrize("part", [100_000, 1_000])
+def test_vector_search_keeps_its_recall_in_larger_tables(spark, monkeypatch, part):
+    monkeypatch.setattr(vector_search, "CANDIDATES", 1_000)  # as small beside this table as the default is beside a large one
+    monkeypatch.setattr(vector_search, "PART", part)
+    values = np.random.default_rng(8).normal(size=(20_000, 24))
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    got, hits = vector_search.nearest_vectors(vectors, "vec_id % 100 = 0").collect(), []
+    for q in range(0, 20_000, 100):
+        near = [i for i in np.argsort(-(unit @ unit[q]))[:6].tolist() if i != q]
+        hits.append(len({r.vec_id for r in got if r.query_id == q} & set(near)) / 5)
+    assert np.mean(hits) >= 0.9
+
+
 def test_empty_tables(spark):
     docs, vectors = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "vec_id long, embedding array<double>")
     results = [shingle_join.keep_one_of_each(docs), repeats.without_repeats(docs), language_model.score_documents(docs, F.lit(False)),
