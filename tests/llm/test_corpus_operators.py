@@ -128,6 +128,12 @@ def test_languages_of_held_out_documents(spark, docs):
     assert {r.doc_id for r in docs.where("text IS NULL OR NOT text RLIKE '[a-zA-Zé]'").collect()} == {i for i, lang in odd.items() if lang == "und"}
 
 
+def test_rare_languages_are_learned(spark):
+    made = [(i, "the thing then", "en", None, None) for i in range(3000)] + [(5000, "eau que tre", "fr", None, None), (5001, "ово на по", "ru", None, None)]
+    model = language_id.train_language_model(spark.createDataFrame(made, SCHEMA), most=20)
+    assert model.languages == ["en", "fr", "ru"]
+
+
 def test_personal_data_and_revealing_terms(spark):
     # invented addresses and numbers
     rows = [(i, f"note {i} Xanthippe ann.b@mail.example.com wrote", None, None, None) for i in range(5)]

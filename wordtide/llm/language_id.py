@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.corpus import byte_view, corpus_table, text_slices
 
-#: Documents the model is fitted on at most, drawn by a hash of their id.
+#: Documents of each language that the model is fitted on, about, drawn by a hash of their id.
+#: A language with fewer documents is learned from all of them.
 TRAINING_DOCUMENTS = 20_000
 #: Cost of changing the language between two words, in nats.
 SWITCH = 12.0
@@ -76,10 +77,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_language_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit the trigram model on at most about ``most`` documents with text and ``lang``, drawn by a hash of ``doc_id``."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, most / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    """Fit the trigram model on about ``most`` documents of each ``lang``, or all if it has fewer, drawn by a hash of ``doc_id``.
+
+    The document with the smallest hash is always drawn, so no language is left out.
+    """
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.shiftrightunsigned(F.xxhash64("doc_id"), 12).alias("_draw"))
+    limits = labelled.groupBy("lang").agg(F.greatest(F.min("_draw"), (F.lit(float(most)) / F.count("*") * (1 << 52)).cast("long")).alias("_limit"))
+    drawn = labelled.join(F.broadcast(limits), "lang").where(F.col("_draw") <= F.col("_limit")).select("lang", "text")
     total: dict[str, np.ndarray] = {}
     for row in drawn.coalesce(8).mapInArrow(_count, "lang string, counts binary").toLocalIterator():
         total[row.lang] = total.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
@@ -95,9 +99,9 @@ def _decode(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
     start, alive = first[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-    back = np.empty(scores.shape, np.int8)
+    back = np.empty(scores.shape, np.int16)
     best = np.zeros((len(order), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for t, n in enumerate(alive):
         at, now = start[:n] + t, best[:n]
         top = now.argmax(1)
