@@ -150,6 +150,17 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[0] == "note 0  [EMAIL] wrote" and clean[10] == rows[5][1] and clean[901] is None
 
 
+def test_revealing_terms_far_from_the_value_and_without_it(spark):
+    # invented names and addresses
+    filler = "plain words of a letter " * 10
+    rows = [(i, f"Dear Xanthippe é {filler} ann.b@mail.example.com and xanthippe", None, None, None) for i in range(20)]
+    rows += [(20, f"Xanthippe {filler}", None, None, None), (21, f"Quillon {filler} and q@mail.example.com", None, None, None)]
+    rows += [(100 + i, f"Dear all é {filler} and", None, None, None) for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    marked = {r.doc_id: [rows[r.doc_id][1][t.start:t.end] for t in r.terms] for r in personal_data.scan_documents(docs).collect() if r.terms}
+    assert marked == {**{i: ["Xanthippe", "xanthippe"] for i in range(20)}, 20: ["Xanthippe"], 21: ["Quillon"]}
+
+
 def test_secrets_and_the_network(spark):
     # invented credentials
     rnd = random.Random(3)

@@ -1,18 +1,18 @@
-"""Find personal data in texts, and the words beside it that give it away.
+"""Find personal data in texts, and the words that give it away.
 
 Email addresses, IP addresses, card and phone numbers are found by pattern.
-Replacing them is not enough when a rare word always stands next to the same
-address: the word then reveals who is meant.  How much a term reveals is
+Replacing them is not enough when a rare word always occurs in the same documents
+as an address: the word then reveals who is meant.  How much a term reveals is
 measured over the whole corpus as pointwise mutual information with the
 protected value, relative to the value's own information content.  At 1 the
 term occurs in no document without the value.  Terms above a first threshold
-are replaced by a general class, those above a second one are removed.
+are replaced by a general class, those above a second one are removed, wherever
+they occur.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -25,10 +25,6 @@ from wordtide.llm.corpus import byte_view, corpus_table, hash_filter, hashed_wor
 from wordtide.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of a protected value that may give it away.
-REACH = 5
-#: Documents in which a term and a value must meet before they count as related.
-MIN_TOGETHER = 3
 #: Share of a value's information that a term may reveal before it is generalised, and before it is removed.
 GENERALISE, REMOVE = 0.9, 0.97
 
@@ -37,7 +33,9 @@ _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Bytes with which letters begin: ASCII letters, and the first bytes of scripts rather than of signs and emoji.
+_LETTER = np.zeros(256, np.int64)
+_LETTER[[*range(65, 91), *range(97, 123), *range(0xC3, 0xE2), *range(0xE3, 0xEF)]] = 1
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -74,17 +72,9 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _neighbours(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int]]:
-    """(protected value, word, start, end) for the words with letters near each value, once per document and pair."""
-    words = [m.span() for m in _WORD.finditer(text)]
-    starts, ends = [w[0] for w in words], [w[1] for w in words]
-    covered = {i for _, a, b in found for i in range(bisect_right(ends, a), bisect_left(starts, b))}
-    for kind, a, b in found:
-        left, right = bisect_right(ends, a), bisect_left(starts, b)
-        value = text[a:b].lower() if kind == 0 else KINDS[kind] + _NOT_DIGIT.sub("." if kind == 1 else "", text[a:b])
-        for i in (*range(max(0, left - REACH), left), *range(right, min(len(words), right + REACH))):
-            if i not in covered and any(map(str.isalpha, word := text[slice(*words[i])])):
-                yield value, word, *words[i]
+def _value(text: str, kind: int, start: int, end: int) -> str:
+    """A protected value in the form that all its spellings share."""
+    return text[start:end].lower() if kind == 0 else KINDS[kind] + _NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
 
 
 def _hashes(values: list[str]) -> np.ndarray:
@@ -92,31 +82,64 @@ def _hashes(values: list[str]) -> np.ndarray:
     return hashed_words(*byte_view(pa.array(values, pa.string())))[0].view(np.int64)
 
 
-_NEAR = pa.struct([("value", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, near array<struct<value: long, term: long, start: long, end: long>>"
+def _values_and_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct protected values of each text that has any, and its distinct words with letters outside them."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            found = [(i, text, own) for i, text in enumerate(part.column("text").to_pylist()) if text and (own := find_personal_data(text))]
+            if not found:
+                continue
+            data, offsets = byte_view(part.column("text").take(pa.array([i for i, _, _ in found])))
+            hashes, starts, ends, first = hashed_words(data, offsets)
+            letters = np.concatenate(([0], np.cumsum(_LETTER[data])))
+            free = letters[ends] > letters[starts]
+            values, words = [], []
+            for k, (_, text, own) in enumerate(found):
+                a, b = first[k], first[k + 1]
+                place = np.append(np.flatnonzero((data[offsets[k]:offsets[k + 1]] & 0xC0) != 0x80), offsets[k + 1] - offsets[k]) + offsets[k]
+                for _, start, end in own:
+                    free[a + np.searchsorted(ends[a:b], place[start], "right"):a + np.searchsorted(starts[a:b], place[end], "left")] = False
+                values.append(np.unique(_hashes([_value(text, *x) for x in own])))
+                words.append(np.unique(hashes[a:b][free[a:b]]).view(np.int64))
+            yield pa.record_batch({"values": pa.array(values, pa.list_(pa.int64())), "words": pa.array(words, pa.list_(pa.int64()))})
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each protected value of a text with each of its words that the filter lets through."""
+    for batch in batches:
+        for values, words in zip(batch.column("values"), batch.column("words"), strict=True):
+            own, terms = values.values.to_numpy(), words.values.to_numpy()
+            terms = terms[passing(allowed, terms.view(np.uint64))]
+            step = max(1, (1 << 20) // max(1, len(terms)))
+            for at in range(0, len(own) if len(terms) else 0, step):
+                some = own[at:at + step]
+                yield pa.record_batch({"value": pa.array(np.repeat(some, len(terms))), "term": pa.array(np.tile(terms, len(some)))})
+
 
+_PLACES = pa.struct([("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, places array<struct<term: long, start: long, end: long>>"
 
-def _scan(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
-    """The columns to ``keep`` of each row, what ``find_personal_data`` finds in its text, and the words nearby."""
+
+def _scan(batches: Iterator[pa.RecordBatch], keep: list[str], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns to ``keep`` of each row, what ``find_personal_data`` finds in its text, and all words that the filter lets through."""
     for batch in batches:
         for part in text_slices(batch, "text"):
-            counts, base, near, owners, pairs = np.zeros((len(part), 4), np.int64), [], [[] for _ in range(len(part))], [], []
+            counts, base = np.zeros((len(part), 4), np.int64), []
             for i, text in enumerate(part.column("text").to_pylist()):
                 found = find_personal_data(text or "")
                 for kind, _, _ in found:
                     counts[i, kind] += 1
                 base.append(",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in found))
-                if found:
-                    new = list(_neighbours(text, found))
-                    owners += [i] * len(new)
-                    pairs += new
-            if pairs:
-                values, terms = _hashes([p[0].replace(" ", "") for p in pairs]), _hashes([p[1] for p in pairs])
-                for i, value, term, pair in zip(owners, values.tolist(), terms.tolist(), pairs, strict=True):
-                    near[i].append({"value": value, "term": term, "start": pair[2], "end": pair[3]})
+            data, offsets = byte_view(part.column("text"))
+            words, starts, ends, first = hashed_words(data, offsets)
+            kept = passing(allowed, words)
+            place = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+            begin = place[offsets[np.searchsorted(first, kept, "right") - 1]]
+            terms = pa.StructArray.from_arrays([pa.array(words[kept].view(np.int64)), pa.array(place[starts[kept]] - begin), pa.array(place[ends[kept]] - begin)], fields=list(_PLACES))
             columns = {name: part.column(name) for name in keep}
             columns |= {f"n_{kind}": pa.array(counts[:, k]) for k, kind in enumerate(KINDS)}
-            yield pa.record_batch(columns | {"base_sha256": pa.array([sha256(x.encode()).hexdigest() for x in base]), "base": pa.array(base, pa.string()), "near": pa.array(near, pa.list_(_NEAR))})
+            yield pa.record_batch(columns | {"base_sha256": pa.array([sha256(x.encode()).hexdigest() for x in base]), "base": pa.array(base, pa.string()),
+                                             "places": pa.ListArray.from_arrays(pa.array(np.searchsorted(kept, first).astype(np.int32)), terms)})
 
 
 def _documents_with(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -141,24 +164,24 @@ def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return words, np.bincount(at, np.concatenate([x[1] for x in held]), len(words)).astype(np.int64)
 
 
-def revealing_terms(scanned: DataFrame, texts: DataFrame) -> DataFrame:
-    """(value, term, disclosure) of the terms that reveal more of a protected value than ``GENERALISE`` allows.
-
-    ``scanned`` has the words near each value, ``texts`` all documents.
-    """
-    near = scanned.where(F.size("near") > 0).select("_row", F.explode("near").alias("x")).select("_row", "x.value", "x.term").distinct()
-    together = near.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TOGETHER)
-    together = materialize(together, "terms-near-values")
-    allowed = hash_filter(together.select("term"))
-    in_corpus = (texts.select("text").mapInArrow(lambda batches: _documents_with(batches, allowed), "term long, n long")
-                 .groupBy("term").agg(F.sum("n").alias("n_term")))
-    with_value = scanned.where(F.size("near") > 0).select("_row", F.explode(F.array_distinct("near.value")).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
-    total = F.lit(float(max(2, scanned.count())))
+def revealing_terms(texts: DataFrame) -> DataFrame:
+    """(term, disclosure) of the words that reveal more of a protected value in ``texts`` than ``GENERALISE`` allows."""
+    held = materialize(texts.select("text").mapInArrow(_values_and_words, "values array<long>, words array<long>"), "values-and-words")
+    with_value = held.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
+    total = float(max(2, texts.count()))
+    # a term in more documents than this cannot reveal enough of any value, even if it occurs in all documents with it
+    most = (with_value.agg(F.max("n_value")).first()[0] or 0) ** GENERALISE * total ** (1 - GENERALISE) * (1 + 1e-9)
+    terms = held.select(F.explode("words").alias("term")).groupBy("term").count().where(F.col("count") <= most)
+    beside = hash_filter(terms.select("term"))
+    in_corpus = materialize(texts.select("text").mapInArrow(lambda batches: _documents_with(batches, beside), "term long, n long")
+                            .groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") <= most), "rare-terms")
+    rare = hash_filter(in_corpus.select("term"))
+    together = held.mapInArrow(lambda batches: _pairs(batches, rare), "value long, term long").groupBy("value", "term").agg(F.count("*").alias("n_both"))
     information = F.log(total / F.col("n_value"))
     mutual = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
     return (together.join(in_corpus, "term").join(with_value, "value")
-            .select("value", "term", F.coalesce(mutual / F.nullif(information, F.lit(0.0)), F.lit(0.0)).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
+            .select("term", F.coalesce(mutual / F.nullif(information, F.lit(0.0)), F.lit(0.0)).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALISE).groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 
 
 def scan_documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -167,19 +190,19 @@ def scan_documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Data
     Adds ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (a digest
     of the values' places), ``base`` (``kind:start:end`` of the values) and
     ``terms`` (an array of ``start``, ``end`` and ``disclosure``), in characters.
-    A null text is an empty one.  Documents without personal data have no terms.
+    A null text is an empty one.  Terms are marked in documents without personal data, too.
     """
     numbered = docs.select(*keep, *{"text"}.difference(keep), F.monotonically_increasing_id().alias("_row"))
     kept = [*keep, "_row"]
     fields = ", ".join(f"{name} {numbered.schema[name].dataType.simpleString()}" for name in kept)
-    scanned = materialize(numbered.mapInArrow(lambda batches: _scan(batches, kept), f"{fields}, {_FOUND}"), "personal-data")
-    near = scanned.where(F.size("near") > 0)
-    terms = (near.select("_row", F.explode("near").alias("x")).select("_row", "x.*")
-             .join(revealing_terms(scanned, docs), ["value", "term"])
-             .groupBy("_row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    revealing = materialize(revealing_terms(docs), "revealing-terms")
+    allowed = hash_filter(revealing.select("term"))
+    scanned = materialize(numbered.mapInArrow(lambda batches: _scan(batches, kept, allowed), f"{fields}, {_FOUND}"), "personal-data")
+    terms = (scanned.select("_row", F.explode("places").alias("x")).select("_row", "x.*").join(revealing, "term")
              .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
     none = F.lit(None).cast("array<struct<start: long, end: long, disclosure: double>>")
-    return near.join(terms, "_row", "left").unionByName(scanned.where(F.size("near") == 0).withColumn("terms", none)).drop("_row", "near")
+    placed = scanned.where(F.size("places") > 0).join(terms, "_row", "left")
+    return placed.unionByName(scanned.where(F.size("places") == 0).withColumn("terms", none)).drop("_row", "places")
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
