@@ -117,6 +117,18 @@ def test_trend_stream_equals_batch_over_closed_windows(spark, tmp_path):
     assert n_late == statuses.count() - on_time.count()
 
 
+def test_trend_stream_counts_landed_files_in_any_order(spark, tmp_path):
+    rows = [r for r in made_up_statuses(6, 900) if (r[2] - r[1]).total_seconds() <= 600]
+    size = -(-len(rows) // 4)
+    for at in range(3 * size, -1, -size):  # the newest statuses land first
+        land(spark, rows[at:at + size], f"{tmp_path}/statuses.parquet", 1)
+    watermark = F.lit(max(r[1] for r in rows) - dt.timedelta(seconds=600))
+    got = trends_stream.popular_hashtags_10s_stream_query(spark, str(tmp_path)).where(F.col("window_end") <= watermark)
+    want = trends.popular_hashtags(ht.hashtag_occurrences(spark.createDataFrame(rows, STATUSES)), 10).where(F.col("window_end") <= watermark)
+    assert got.count() > 0
+    assert rows_spark(got.select(*want.columns)) == rows_spark(want)
+
+
 def test_trend_stream_restart_reports_each_window_once(spark, tmp_path):
     rows = made_up_statuses(8, 600)
     cols = ["window_start", "window_end", "rank", "tag", "n"]
