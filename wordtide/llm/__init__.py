@@ -14,4 +14,7 @@ Each module holds one operator over a table of documents (``doc_id``, ``text``,
 * ``repeats``: long byte strings that occur more than once
 * ``code_search``: exact nearest binary codes
 * ``vector_search``: approximate nearest vectors
+* ``byte_pairs``: byte-pair token ids, shared passages encoded once
+* ``conversations``: conversations brought back into proper turns
+* ``whitening``: principal components and whitened vectors
 """
