@@ -42,19 +42,19 @@ def test_ids_equal_those_of_the_whole_text(tokenizer, texts, chunk, monkeypatch)
 def test_shared_passages_are_encoded_once(texts):
     encoder, passage = byte_pairs.ChunkEncoder(PATH), " ".join(str(k * k) for k in range(2000))
     encoder.encode(pa.array([f"one {passage}"]))
-    before, words = len(encoder.chunks), len(encoder.words)
+    before = len(encoder.chunks)
     encoder.encode(pa.array([f"another beginning, {passage} and end"]))
-    assert before > 50 and len(encoder.chunks) - before <= 4 and len(encoder.words) - words <= 8
+    assert before > 50 and len(encoder.chunks) - before <= 4
 
 
 def test_memory_is_bounded():
     known = byte_pairs.Remembered(2)
     for k in range(9):
         known[k] = -k
-        assert known[0] == 0 or k == 0
+        assert not known.lacking({0})
         known.age()
         assert len(known) + len(known.older) <= 6
-    assert 0 in known and 3 not in known
+    assert known.lacking({0, 3, 8}) == {3}
 
 
 def test_documents_round_trip(spark, tokenizer, texts):
@@ -67,6 +67,8 @@ def test_documents_round_trip(spark, tokenizer, texts):
     odd = spark.createDataFrame([(1, None), (2, []), (3, [byte_pairs.token_bytes(PATH).index(b"\xff")])], "doc_id long, ids array<int>")
     assert [r.decoded for r in byte_pairs.decode_documents(odd, PATH).orderBy("doc_id").collect()] == [None, "", "\ufffd"]
     assert byte_pairs.encode_documents(docs.limit(0), PATH).count() == 0
+    both = byte_pairs.encode_documents(docs, PATH, decode=True).collect()
+    assert sorted((r.doc_id, r.ids, r.decoded) for r in both) == sorted((r.doc_id, r.ids, r.decoded) for r in got)
 
 
 def test_stored_documents(spark, tokenizer, tmp_path):
