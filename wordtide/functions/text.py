@@ -63,7 +63,7 @@ def drop_chars(text: Column | str, leading: int = 0, trailing: int = 0) -> Colum
 def post_id(text: Column | str) -> Column:
     """A post id from its text: digits only and above 0, else null."""
     t = _col(text)
-    n = F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    n = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     return F.when(n > 0, n)
 
 

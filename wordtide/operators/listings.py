@@ -138,8 +138,8 @@ def post_records(entries: DataFrame) -> DataFrame:
             .withColumn("post_id", pid))
 
 
-def relay_values(entries: DataFrame) -> DataFrame:
-    """Tagged relay records a page produces, in the format the relay carries.
+def relay_values(entries: DataFrame, *keep: str) -> DataFrame:
+    """Tagged relay records a page produces, in the format the relay carries, with the columns to ``keep``.
 
     Inline: ``source:::line`` for every subject line.  Paired:
     ``source:::id::: line`` for every title line paired with a valid id.
@@ -149,7 +149,7 @@ def relay_values(entries: DataFrame) -> DataFrame:
     paired = F.concat(F.col("source"), F.lit(RELAY_SEP), pid.cast("string"), F.lit(RELAY_SEP + " "), F.col("line"))
     value = F.when(F.col("layout") == "inline", inline).otherwise(paired)
     ok = (F.col("layout") == "inline") | (pid.isNotNull() & F.col("line_no").isNotNull() & ~F.col("id_line"))
-    return entries.where(ok).select("snapshot_id", "source", "line_no", value.alias("value"))
+    return entries.where(ok).select("snapshot_id", "source", "line_no", value.alias("value"), *keep)
 
 
 def relay_tag_candidates(value: Column) -> Column:
