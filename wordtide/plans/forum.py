@@ -382,3 +382,33 @@ def board_poll_gaps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (gaps.join(shared, ["source", "from_batch_id"], "left")
             .select("source", "from_batch_id", "to_batch_id", (F.col("to_batch_id") - F.col("from_batch_id") - 1).alias("n_missed"),
                     "from_at", "to_at", F.coalesce("n_shared", F.lit(0)).cast("bigint").alias("n_shared")))
+
+
+def list_impact(posts: DataFrame, noise_terms: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """In how many posts each noise term and each stop word takes effect: ``list``, ``entry``, ``n_posts``.
+
+    ``posts`` has ``source``, ``post_id`` and ``title``; a post may have several titles.
+    Each word is cleaned term by term, and remembers the terms that deleted something
+    from it.  Entries that never act count 0.
+    """
+    start = F.struct(F.col("word"), F.array().cast("array<string>").alias("acted"))
+    fold = F.aggregate(F.array(*map(F.lit, kw.noise_list(noise_terms))).cast("array<string>"), start, lambda so_far, term: F.struct(
+        F.replace(so_far["word"], term, F.lit("")).alias("word"),
+        F.when(so_far["word"].contains(term), F.array_append(so_far["acted"], term)).otherwise(so_far["acted"]).alias("acted")))
+    words = (posts.select("source", "post_id", F.explode(F.array_distinct(tx.split_words("title"))).alias("word"))
+             .select("source", "post_id", fold.alias("f")))
+    effects = words.select("source", "post_id", F.explode(F.array_append(
+        F.transform("f.acted", lambda term: F.struct(F.lit("noise").alias("list"), term.alias("entry"))),
+        F.struct(F.lit("stop").alias("list"), F.col("f.word").alias("entry")))).alias("e")).select("source", "post_id", "e.*")
+    entries = (noise_terms.select(F.lit("noise").alias("list"), F.col("term").alias("entry"))
+               .unionByName(stop_words.select(F.lit("stop").alias("list"), F.col("word").alias("entry"))).distinct())
+    acted = (effects.join(F.broadcast(entries), ["list", "entry"], "left_semi").distinct()
+             .groupBy("list", "entry").agg(F.count(F.lit(1)).alias("n_posts")))
+    return entries.join(acted, ["list", "entry"], "left").select("list", "entry", F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"))
+
+
+def word_list_impact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find dead entries in the noise and stop lists: how many new posts of the listing pages each one changes."""
+    run = forum_run_from_dir(spark, tables_dir)
+    new = gt.join_marks(run.records, run.marks, "batch_id").where((F.col("post_id") > F.col("mark_before")) & (F.col("n_words") > 0))
+    return list_impact(new, read_table(spark, tables_dir, "noise_terms"), read_table(spark, tables_dir, "stop_words"))

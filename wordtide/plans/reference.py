@@ -30,6 +30,8 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "author_tag_share": ("author_tag_share", {}),
     "hashtag_running_counts": ("hashtag_running_counts", {}),
     "status_batches": ("status_batches", {}),
+    "hashtag_burst": ("hashtag_burst", {}),
+    "word_list_impact": ("word_list_impact", {}),
     "forum_post_records": ("forum_post_records", {}),
     "forum_keywords": ("forum_keywords", {}),
     "forum_keyword_documents": ("forum_keyword_documents", {}),

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import hashtag_word
-from wordtide.functions.time import hour_of
+from wordtide.functions.time import floor_to, hour_of
 from wordtide.operators import hashtags as ht
 from wordtide.operators.windows import WINDOW_BLOCK, blocked_windows, sliding_counts, top_k
 from wordtide.sources.tables import STATUSES, read_table
@@ -145,6 +145,40 @@ def write_trend_report(report: DataFrame, path: str) -> None:
      .write.mode("overwrite").text(path))
 
 
+def hashtag_bursts(occurrences: DataFrame, first_at: Column, window_s: int = 10, slide_s: int = SLIDE_S, before_s: int = 3600,
+                   factor: float = 5, least: int = 5) -> DataFrame:
+    """Tags whose count in a window is at least ``factor`` times their average over the time before it.
+
+    The average is that of ``before_s`` seconds, per window length.  Windows that start
+    less than ``before_s`` after ``first_at`` are left out, and so are counts below
+    ``least``.
+
+    Occurrences are counted per slide first.  The time before a window is a range frame
+    over these counts.  A tag's counts are dealt out by spans of ``before_s``, each with
+    the one before it, so that a tag in constant use is spread over many tasks.
+    """
+    panes = (occurrences.groupBy(floor_to("created_at", slide_s).alias("pane_start"), "tag")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("status_id").alias("n_statuses")))
+    jumps = (blocked_windows(panes, window_s, slide_s, keys=["tag"]).groupBy(WINDOW_BLOCK, "window_start", "tag")
+             .agg(F.sum("n").alias("n"), F.sum("n_statuses").alias("n_statuses")).where(F.col("n") >= least))
+    second = lambda c: F.unix_seconds(c)
+    span = F.floor(F.col("at") / before_s)
+    counted = panes.select("tag", second("pane_start").alias("at"), F.col("n").alias("before")).select("*", F.explode(F.array(span, span + 1)).alias("span"))
+    asked = jumps.select("tag", second("window_start").alias("at"), "window_start", "n", "n_statuses").withColumn("span", span)
+    earlier = Window.partitionBy("tag", "span").orderBy("at").rangeBetween(-before_s, -1)
+    return (counted.unionByName(asked, allowMissingColumns=True)
+            .withColumn("before", F.coalesce(F.sum("before").over(earlier), F.lit(0)))
+            .where(F.col("window_start").isNotNull() & (F.col("n") * before_s >= F.col("before") * window_s * factor))
+            .where(F.unix_micros("window_start") - before_s * 1_000_000 >= F.unix_micros(first_at))
+            .select("window_start", "tag", "n", "n_statuses", (F.col("before") * window_s / before_s).cast("double").alias("hour_avg")))
+
+
+def hashtag_burst_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sudden trends: tags used in 10 seconds at least 5 times as often as in the hour before."""
+    first = read_table(spark, tables_dir, "statuses").agg(F.min("created_at")).first()[0]
+    return hashtag_bursts(_occurrences(spark, tables_dir), F.lit(first).cast("timestamp"))
+
+
 def hourly_hashtag_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     occ = _occurrences(spark, tables_dir, ["author_id"])
     return (occ.groupBy(hour_of("created_at").alias("hour"), hashtag_word("tag").alias("word"))
