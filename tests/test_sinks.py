@@ -1,14 +1,11 @@
 """Document delivery and keyed upserts: one document per id however often they run."""
 
 import json
-import os
-
-from pyspark.sql import functions as F
 
 from compare import rows_spark
 from wordtide.operators import upsert as up
 from wordtide.plans import feed, forum
-from wordtide.sinks.documents import deliver, document_lines, file_transport
+from wordtide.sinks.documents import document_lines
 
 SCHEMA = "k string, batch long, v string"
 
@@ -54,19 +51,6 @@ def test_hashtag_index_upsert_holds_each_document_once(spark, sf01):
     assert rows_spark(index.select("doc_id", "body")) == rows_spark(docs.select("doc_id", "body"))
 
 
-def test_file_transport_delivers_each_document_once(spark, tmp_path):
-    docs = spark.createDataFrame([(f"s|{i}|w{i % 7}", json.dumps({"word": f"w{i}"})) for i in range(300)],
-                                 "doc_id string, body string").repartition(5)
-    folder = str(tmp_path / "index")
-    for _ in range(2):
-        acct = deliver(docs, file_transport(folder)).agg(F.sum("sent").alias("sent")).collect()[0]
-        assert acct.sent == 300
-    files = [f for f in os.listdir(folder) if f.endswith(".json")]
-    assert len(files) == 300
-    ids = {json.load(open(os.path.join(folder, f)))["_id"] for f in files}
-    assert ids == {f"s|{i}|w{i % 7}" for i in range(300)}
-
-
 def test_document_lines_are_json(spark):
     docs = spark.createDataFrame([('a"b|1|x', '{"word":"x\\\\y"}')], "doc_id string, body string")
     line = document_lines(docs).collect()[0].value

@@ -1,24 +1,21 @@
 """Delivery of keyword and hashtag documents to a search index, with accounting.
 
-Documents are sent from the executors, partition by partition, through a
-pluggable transport: ``http_transport`` PUTs each document under its id
-(retrying transient failures, failing the task when retries run out), and
-``file_transport`` writes one file per id for environments without an index.
+Documents are sent in bulk from the executors.  Where there is no index to send them
+to, they are written as JSON lines that an index can load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.plans import feed, forum, relay
 from wordtide.session import scratch_path
-from wordtide.sinks.documents import deliver, file_transport, http_transport
+from wordtide.sinks.documents import write_documents
+from wordtide.sinks.index import BulkSender, deliver, http_request
 from wordtide.sources.tables import read_table
 
-Transport = Callable[[Iterable[tuple[str, str]]], tuple[int, int]]
+ACCOUNT = "kind string, sent bigint, retried bigint"
 
 
 def all_documents(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -30,28 +27,20 @@ def all_documents(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def deliver_all(spark: SparkSession, tables_dir: str, transport: Transport) -> DataFrame:
-    """Deliver every document stream; one accounting row per stream."""
+def run_index_delivery(spark: SparkSession, tables_dir: str, index_url: str, timeout_s: float = 10.0, retries: int = 5) -> DataFrame:
+    """Send each document stream to the index of its name at ``index_url``; returns one accounting row per stream."""
     rows = []
     for kind, docs in all_documents(spark, tables_dir).items():
-        acct = deliver(docs, transport).agg(F.sum("sent").alias("sent"), F.sum("retried").alias("retried"))
-        rows.append(acct.select(F.lit(kind).alias("kind"), F.coalesce("sent", F.lit(0)).alias("sent"),
-                                F.coalesce("retried", F.lit(0)).alias("retried")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def run_index_delivery(spark: SparkSession, tables_dir: str, index_url: str, timeout_s: float = 10.0,
-                       retries: int = 3) -> DataFrame:
-    """Deliver all documents to the index at ``index_url`` and return the accounting."""
-    acct = deliver_all(spark, tables_dir, http_transport(index_url, timeout_s, retries))
-    return spark.createDataFrame(acct.collect(), acct.schema)
+        sender = BulkSender(http_request(index_url, timeout_s), kind, retries=retries)
+        done = deliver(docs, sender).agg(F.sum("sent"), F.sum("retried")).first()
+        rows.append((kind, done[0] or 0, done[1] or 0))
+    return spark.createDataFrame(rows, ACCOUNT)
 
 
 def index_delivery_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver all documents through the file transport and return the accounting."""
-    folder = scratch_path(spark, "index-delivery")
-    acct = deliver_all(spark, tables_dir, file_transport(folder))
-    return spark.createDataFrame(acct.collect(), acct.schema)
+    """Write each document stream as JSON lines for an index to load; returns one accounting row per stream."""
+    folder, rows = scratch_path(spark, "index-delivery"), []
+    for kind, docs in all_documents(spark, tables_dir).items():
+        write_documents(docs, f"{folder}/{kind}")
+        rows.append((kind, spark.read.option("lineSep", "\n").text(f"{folder}/{kind}").count(), 0))
+    return spark.createDataFrame(rows, ACCOUNT)

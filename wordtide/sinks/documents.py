@@ -1,22 +1,14 @@
-"""Document sinks: JSON-lines folders and delivery to an HTTP search index.
+"""Documents as JSON lines.
 
-Documents carry a stable ``doc_id``.  Writing a folder in overwrite mode, or
-PUT-ing each document under its id, makes a repeated delivery idempotent: the
-index ends with one document per id however often a batch is replayed.
+Documents carry a stable ``doc_id``.  Writing a folder in overwrite mode makes a
+repeated delivery idempotent: it ends with one document per id however often a batch is
+replayed.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -29,79 +21,3 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def write_documents(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write documents as JSON lines to the folder ``path``."""
     document_lines(docs).write.mode(mode).text(path)
-
-
-def http_transport(base_url: str, timeout_s: float = 10.0, retries: int = 3,
-                   backoff_s: float = 0.5) -> Callable[[Iterable[tuple[str, str]]], tuple[int, int]]:
-    """A transport that PUTs each ``(doc_id, body)`` to ``base_url/<doc_id>``.
-
-    Each document is retried up to ``retries`` times; a document that still
-    fails raises, which fails the Spark task so the batch is retried as a whole.
-    Returns ``(sent, retried)`` for accounting.
-    """
-    def send(rows: Iterable[tuple[str, str]]) -> tuple[int, int]:
-        sent = retried = 0
-        for doc_id, body in rows:
-            url = f"{base_url.rstrip('/')}/{urllib.parse.quote(doc_id, safe='')}"
-            for attempt in range(retries + 1):
-                req = urllib.request.Request(url, data=body.encode("utf-8"), method="PUT",
-                                             headers={"Content-Type": "application/json; charset=utf-8"})
-                try:
-                    with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-                        if resp.status >= 300:
-                            raise urllib.error.HTTPError(url, resp.status, "rejected", resp.headers, None)
-                    break
-                except (urllib.error.URLError, OSError):
-                    if attempt == retries:
-                        raise
-                    retried += 1
-                    time.sleep(backoff_s * (2 ** attempt))
-            sent += 1
-        return sent, retried
-    return send
-
-
-def file_transport(folder: str) -> Callable[[Iterable[tuple[str, str]]], tuple[int, int]]:
-    """A transport that writes one JSON file per document id into ``folder``.
-
-    The folder must be on storage every executor can reach.  Rewriting a file
-    under the same id is the same idempotent upsert an index performs.
-    """
-    import hashlib
-    import os
-
-    def send(rows: Iterable[tuple[str, str]]) -> tuple[int, int]:
-        os.makedirs(folder, exist_ok=True)
-        sent = 0
-        for doc_id, body in rows:
-            name = hashlib.sha1(doc_id.encode("utf-8")).hexdigest() + ".json"
-            tmp = os.path.join(folder, "." + name + ".tmp")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(json.dumps({"_id": doc_id, "_source": json.loads(body)}, ensure_ascii=False))
-            os.replace(tmp, os.path.join(folder, name))
-            sent += 1
-        return sent, 0
-    return send
-
-
-DELIVERY_SCHEMA = T.StructType([
-    T.StructField("sent", T.LongType()),
-    T.StructField("retried", T.LongType()),
-])
-
-
-def deliver(docs: DataFrame, transport: Callable[[Iterable[tuple[str, str]]], tuple[int, int]]) -> DataFrame:
-    """Send every document through ``transport`` from the executors.
-
-    Returns one accounting row per Arrow batch (documents sent and retries);
-    sum it for totals.  Delivery is at least once; stable ids make repeats
-    harmless.  The returned DataFrame is lazy: delivery runs when it is used.
-    """
-    import pandas as pd
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        for b in batches:
-            sent, retried = transport(zip(b["doc_id"].tolist(), b["body"].tolist()))
-            yield pd.DataFrame({"sent": [sent], "retried": [retried]})
-
-    return docs.select("doc_id", "body").mapInPandas(run, DELIVERY_SCHEMA)
