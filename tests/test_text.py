@@ -151,3 +151,14 @@ def test_tracked_rows_match_whole_tokens(spark):
     want = [i for i, t in enumerate(texts)
             if t is not None and any(tok.lstrip("#").lower() in terms for tok in t.split(" "))]
     assert got == want == [0, 3, 5, 8, 9]
+
+
+def test_many_watch_terms(spark):
+    from wordtide.operators import hashtags as ht
+    terms = [f"term{i}" for i in range(100_000)]
+    # made-up statuses, one landed twice
+    rows = [(1, 5, "#Term7 x term99999 term7"), (2, 5, "term100000"), (3, 6, "Term50"), (1, 5, "#Term7 x term99999 term7"), (4, 7, None)]
+    df = spark.createDataFrame(rows, "status_id long, created_at long, text string")
+    assert {r.status_id for r in ht.tracked_rows(df, terms).collect()} == {1, 3}
+    assert sorted(tuple(r) for r in ht.tracked_status_ids(df, terms).collect()) == [(1, 5, 2), (3, 6, 1)]
+    assert sorted(r.n_terms for r in ht.tracked_status_ids(df, []).collect()) == [0, 0, 0, 0]

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 SPACE = " "
 # Words that are always dropped from keywords, whatever the stop list says.
 ALWAYS_DROPPED = ["", ",", "."]
+# What invalid bytes are decoded to.
+REPLACEMENT = "\ufffd"
 
 
 def _col(c: Column | str) -> Column:

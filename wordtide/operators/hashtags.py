@@ -9,7 +9,6 @@ long texts.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,47 +72,45 @@ def occurrence_counts_by_pane(occurrences: DataFrame, pane_seconds: int,
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def term_hits(text: Column | str, terms: Sequence[str]) -> Column:
-    """Number of distinct watch terms among the tokens of ``text`` (null for null text)."""
-    wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
-    forms = F.transform(tx.tokens(text), lambda t: tx.token_match_form(t))
-    return F.size(F.array_intersect(F.array_distinct(forms), wanted)).cast("int")
+def term_mentions(statuses: DataFrame, terms: DataFrame | Sequence[str], *keep: str) -> DataFrame:
+    """The columns to ``keep`` and the ``term``, for each watch term that a row's text mentions.
+
+    Tokens are joined with the terms, so there may be any number of these.  ``terms``
+    are normalised, as a list or as a table with a ``term`` column.
+    """
+    if not isinstance(terms, DataFrame):
+        terms = statuses.sparkSession.createDataFrame([(t,) for t in sorted(set(terms))], "term string")
+    forms = F.array_distinct(F.transform(tx.tokens("text"), lambda t: tx.token_match_form(t)))
+    return statuses.select(*keep, F.explode(forms).alias("term")).join(terms.select("term"), "term", "left_semi")
+
+
+def _no_terms(terms: DataFrame | Sequence[str]) -> bool:
+    return terms.isEmpty() if isinstance(terms, DataFrame) else not terms
 
 
-def tracked_rows(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Landed rows that mention a watch term; an empty list keeps every row.
+def tracked_rows(statuses: DataFrame, terms: DataFrame | Sequence[str]) -> DataFrame:
+    """Landed rows that mention a watch term, once for each such term; no terms keep every row.
 
-    Copies of a status are equal, so filtering rows before deduplication
-    keeps exactly the copies of matching statuses and shuffles nothing.
+    Copies of a status are equal and are removed later, so filtering rows first keeps
+    exactly the copies of matching statuses and shuffles nothing.
     """
-    if not terms:
-        return statuses
-    # A token matches a term only if the lower-cased text contains the term,
-    # so this substring test rules out most rows before the per-token test.
-    lowered = F.lower("text")
-    maybe = reduce(lambda a, b: a | b, [lowered.contains(t) for t in sorted(set(terms))])
-    return statuses.where(F.col("text").isNotNull() & maybe & (term_hits("text", terms) > 0))
+    return statuses if _no_terms(terms) else term_mentions(statuses, terms, *statuses.columns).select(*statuses.columns)
 
 
-def tracked_status_ids(statuses: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Deduplicated statuses that mention a watch term, with ``n_terms``.
+def tracked_status_ids(statuses: DataFrame, terms: DataFrame | Sequence[str]) -> DataFrame:
+    """Deduplicated statuses that mention a watch term, with ``n_terms``; no terms keep every status, with 0.
 
-    ``terms`` are already normalised; an empty list keeps every status (with
-    ``n_terms`` 0).  Rows are matched before deduplication, so only matching
-    rows are shuffled.
+    Only ids and terms are shuffled.
     """
-    rows = tracked_rows(statuses.select("status_id", "created_at", "received_at", "text"), terms)
-    dedup = dedup_statuses(rows)
-    if not terms:
-        return dedup.select("status_id", "created_at", F.lit(0).alias("n_terms"))
-    return dedup.select("status_id", "created_at", term_hits("text", terms).alias("n_terms"))
+    if _no_terms(terms):
+        return statuses.select("status_id", "created_at").distinct().withColumn("n_terms", F.lit(0))
+    return (term_mentions(statuses, terms, "status_id", "created_at").distinct()
+            .groupBy("status_id", "created_at").agg(F.count(F.lit(1)).cast("int").alias("n_terms")))
 
 
-def active_terms(watch_terms: DataFrame) -> list[str]:
-    """Normalised active watch terms (a small configuration list)."""
-    rows = (watch_terms.where(F.col("active"))
-            .select(tx.normalise_term("term").alias("t")).distinct().collect())
-    return [r.t for r in rows if r.t is not None]
+def active_terms(watch_terms: DataFrame) -> DataFrame:
+    """Normalised active watch terms, as the column ``term``."""
+    return watch_terms.where(F.col("active")).select(tx.normalise_term("term").alias("term")).where("term IS NOT NULL").distinct()
 
 
 def statuses_delay(statuses: DataFrame) -> DataFrame:
@@ -132,5 +129,5 @@ def arrival_batch(ts: Column | str, seconds: int) -> Column:
 __all__ = [
     "active_terms", "arrival_batch", "bucket_index", "dedup_statuses", "hashtag_occurrences",
     "occurrence_counts_by_pane", "raw_occurrences", "statuses_delay", "tag_count",
-    "term_hits", "tracked_rows", "tracked_status_ids",
+    "term_mentions", "tracked_rows", "tracked_status_ids",
 ]

@@ -11,7 +11,7 @@ from wordtide.functions import text as tx
 from wordtide.functions.time import hour_of
 from wordtide.operators import hashtags as ht
 from wordtide.operators import keywords as kw
-from wordtide.plans.raw import REPLACEMENT, all_forum_keywords_query
+from wordtide.plans.raw import all_forum_keywords_query
 from wordtide.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def shared_issues(keywords: DataFrame, occurrences: DataFrame, noise: Sequence[s
     everybody uses is one row on each side.
     """
     def usable(rows: DataFrame) -> DataFrame:
-        return rows.where((F.col("word") != "") & ~F.col("word").contains(REPLACEMENT))
+        return rows.where((F.col("word") != "") & ~F.col("word").contains(tx.REPLACEMENT))
 
     posts = (usable(keywords.select(hour_of("first_seen_at").alias("hour"), F.lower("word").alias("word"), "source", "post_id").distinct())
              .groupBy("hour", "word", "source").agg(F.count(F.lit(1)).alias("n"))

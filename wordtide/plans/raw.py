@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import count_char
+from wordtide.functions.text import REPLACEMENT, count_char
 from wordtide.operators import gate as gt
 from wordtide.operators import keywords as kw
 from wordtide.operators import listings as ls
@@ -19,7 +19,6 @@ from wordtide.plans import forum, relay
 from wordtide.session import enable_legacy_charsets, materialize
 from wordtide.sources.tables import read_table
 
-REPLACEMENT = "�"
 RAW_CHARSET = "EUC-KR"
 
 

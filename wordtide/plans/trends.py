@@ -53,23 +53,24 @@ def window_distinct_tags(occurrences: DataFrame, length_s: int, slide_s: int = S
     return per_window.join(statuses, [WINDOW_BLOCK, "window_start"], "left").drop(WINDOW_BLOCK)
 
 
+def ranked_windows(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` tags of each window, with ``n_tags``, the number of its distinct tags."""
+    window = [WINDOW_BLOCK, "window_start", "window_end"]
+    tags = counts.groupBy(*window).agg(F.count(F.lit(1)).alias("n_tags"))
+    return top_k(counts, window, [F.col("n").desc(), F.col("tag").asc()], k).join(tags, window).drop(WINDOW_BLOCK)
+
+
 def trend_report_lines(occurrences: DataFrame, length_s: int, slide_s: int = SLIDE_S,
                        k: int = TOP_K) -> DataFrame:
     """Report lines per window: a header with the distinct-tag total, then the top k.
 
-    The distinct-tag total and the ranking share one window operator over
-    the block partitioning; the rank-1 row of each window also yields the
-    header line.
+    Tags are counted apart from the ranking, so each task sends only its best ones to
+    be ranked.  The rank-1 row of each window also yields the header line.
     """
-    counts = window_tag_counts(occurrences, length_s, slide_s)
-    w = (Window.partitionBy(WINDOW_BLOCK, "window_end").orderBy(F.col("n").desc(), F.col("tag").asc()))
-    ranked = (counts.withColumn("rank", F.row_number().over(w))
-              .withColumn("d", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
-                                                                    Window.unboundedFollowing)))
-              .where(F.col("rank") <= k))
+    ranked = ranked_windows(window_tag_counts(occurrences, length_s, slide_s), k)
     header = F.struct(F.lit(0).alias("line_no"),
                       F.format_string(f"Popular topics in last {length_s} seconds (%d total):",
-                                      F.col("d")).alias("line"))
+                                      F.col("n_tags")).alias("line"))
     body = F.struct(F.col("rank").cast("int").alias("line_no"),
                     F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"))
     lines = F.when(F.col("rank") == 1, F.array(header, body)).otherwise(F.array(body))
@@ -97,8 +98,6 @@ def _occurrences(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()
 def _tracked_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses = read_table(spark, tables_dir, "statuses")
     terms = ht.active_terms(read_table(spark, tables_dir, "watch_terms"))
-    if not terms:
-        return ht.hashtag_occurrences(statuses)
     return ht.hashtag_occurrences(ht.tracked_rows(statuses, terms))
 
 
