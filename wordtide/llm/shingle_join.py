@@ -2,7 +2,9 @@
 
 Two sets that similar must share some of the shingles with the smallest hashes.
 Only these are compared over the whole corpus, which leaves the few documents
-that share enough of them, in blocks that no link can cross.  Within a block, a
+that share enough of them, in blocks that no link can cross.  Blocks are formed apart
+for each range of sizes, so that a passage that many documents share doesn't tie
+short and long ones together.  Within a block, a
 signature tree finds the links: its nodes hold the OR of their sets' bitmaps and
 the range of their sizes, and a dual traversal goes down only into pairs of nodes
 whose largest possible overlap is still enough.  Pairs that are already connected
@@ -11,6 +13,7 @@ are skipped, so a large group of near copies is not expanded into all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +30,8 @@ SHINGLE = 5
 PART, WHOLE = 3, 4
 #: Shingles looked at beyond the least number, as a share of the set: so many more must then be shared.
 EXTRA = 0.08
+#: Sizes of a range differ by less than the square of this, and those of linked sets by no more than 4 / 3.
+STEP = 1.34
 #: Texts' characters for each group of shingle hashes that one task counts.
 GROUP_CHARS = 20_000_000
 #: Sets in one task of the signature tree; larger blocks are cut, and pairs of cuts are joined.
@@ -196,10 +201,14 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     of_set = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n_sets", "token")), asc=False).alias("found"))
     sizes = whole.groupBy("key").agg(F.first("n_shingles").alias("n_shingles"))
     kept = materialize(of_set.join(sizes, "key").where(F.size("found") > least)
-                       .select("key", F.explode(F.slice("found", least + 1, F.size("found"))).alias("x")).select("key", "x.token"), "shared-shingles")
-    first = kept.groupBy("token").agg(F.min("key").alias("b"), F.max("key").alias("_last")).where("b <> _last")
-    blocks = connected_components(kept.join(first, "token").select(F.col("key").alias("a"), "b").distinct())
-    blocks = materialize(blocks, "blocks")
+                       .select("key", "n_shingles", F.explode(F.slice("found", least + 1, F.size("found"))).alias("x"))
+                       .select("key", "n_shingles", "x.token"), "shared-shingles")
+    ranged = _in_ranges(kept)
+    # the smaller sets of a range count only beside larger ones; with their like they meet in the range below
+    first = (ranged.groupBy("token", "range").agg(F.min("node").alias("b"), F.max("node").alias("_last"), F.max("upper").alias("_upper"))
+             .where("b <> _last AND _upper").select("token", "range", "b"))
+    tied = connected_components(ranged.join(first, ["token", "range"]).select(F.col("node").alias("a"), "b").distinct())
+    blocks = materialize(tied.join(_in_ranges(sizes).select("node", "key"), "node").select(F.col("key").alias("node"), "root"), "blocks")
     # most sets are in no block; a filter of fixed size keeps these out of the join
     allowed = hash_filter(blocks.select("node"))
     members = whole.select("key", "tokens").mapInArrow(lambda batches: _allowed(batches, allowed), "key long, tokens binary")
@@ -212,6 +221,17 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             .unionByName(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
+def _in_ranges(sets: DataFrame) -> DataFrame:
+    """Each row of ``sets`` (``key``, ``n_shingles``) in two ranges of sizes: as one of the larger sets, and as a smaller one.
+
+    Two linked sets meet in a range in which one of them is among the larger.  ``node``
+    names a set within a range.
+    """
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(STEP)).cast("int")
+    return (sets.withColumn("_step", step).withColumn("range", F.explode(F.array("_step", F.col("_step") + 1)))
+            .withColumn("upper", F.col("range") == F.col("_step")).withColumn("node", F.xxhash64("key", "range")).drop("_step"))
+
+
 def _joined_blocks(blocks: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) within the blocks.  A large block is cut by hash, and all pairs of its cuts are joined."""
     sizes = materialize(blocks.groupBy("root").agg(F.ceil(F.count("*") / LEAF).cast("int").alias("n_leaves")), "block-sizes")
