@@ -203,8 +203,8 @@ def gate_marks_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_passed", F.lit(0)).alias("n_passed")))
 
 
-def late_posts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = forum_run_from_dir(spark, tables_dir)
+def late_posts(run: ForumRun) -> DataFrame:
+    """Posts that the gate drops for good: an id as high was shown before they first had words."""
     first = (run.records.where(F.col("n_words") > 0).groupBy("source", "post_id")
              .agg(F.min("batch_id").alias("first_batch_id")))
     marks = run.marks.select("source", F.col("batch_id").alias("first_batch_id"), F.col("mark_before").alias("mark"))
@@ -213,6 +213,31 @@ def late_posts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("source", "post_id", "first_batch_id", "mark", (F.col("mark") - F.col("post_id")).alias("gap")))
 
 
+def late_posts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_posts(forum_run_from_dir(spark, tables_dir))
+
+
+def missed_keywords(run: ForumRun, noise: Sequence[str], stop_words: DataFrame | Sequence[str]) -> DataFrame:
+    """Keywords of the posts that the gate drops, as of the first batch in which each has words."""
+    late = late_posts(run).select("source", "post_id", F.col("first_batch_id").alias("batch_id"))
+    titles = run.records.where(F.col("n_words") > 0).join(late, ["source", "post_id", "batch_id"], "left_semi")
+    return kw.drop_stop_words(kw.explode_words(titles, noise), stop_words).select(*KEYWORD_COLUMNS).distinct()
+
+
+def keyword_backfill_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords that the index lacks, because their posts showed up after newer ones."""
+    pages, boards, noise, stop = _inputs(spark, tables_dir)
+    return missed_keywords(forum_run(pages, boards, noise, stop), noise, stop)
+
+
+def write_backfill_documents(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Deliver the documents of missed keywords as JSON lines (overwrite: one per id)."""
+    times = batch_times(read_table(spark, tables_dir, "page_snapshots"))
+    docs = keyword_documents(spark, keyword_backfill_query(spark, tables_dir).join(times, ["source", "batch_id"]), "batch_at")
+    write_documents(docs, output_path)
+    return docs
+
+
 def title_edits(records: DataFrame) -> DataFrame:
     """Sightings whose title differs from the post's previous sighting.
 

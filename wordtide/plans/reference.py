@@ -31,6 +31,8 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "hashtag_running_counts": ("hashtag_running_counts", {}),
     "status_batches": ("status_batches", {}),
     "hashtag_burst": ("hashtag_burst", {}),
+    "keyword_backfill": ("keyword_backfill", {}),
+    "trend_episodes": ("trend_episodes", {}),
     "word_list_impact": ("word_list_impact", {}),
     "forum_post_records": ("forum_post_records", {}),
     "forum_keywords": ("forum_keywords", {}),

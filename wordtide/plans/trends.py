@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import hashtag_word
-from wordtide.functions.time import floor_to, hour_of
+from wordtide.functions.time import bucket_index, floor_to, hour_of
 from wordtide.operators import hashtags as ht
 from wordtide.operators.windows import WINDOW_BLOCK, blocked_windows, sliding_counts, top_k
 from wordtide.sources.tables import STATUSES, read_table
@@ -178,6 +178,25 @@ def hashtag_burst_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtag_bursts(_occurrences(spark, tables_dir), F.lit(first).cast("timestamp"))
 
 
+def trend_episodes(ranked: DataFrame, slide_s: int = SLIDE_S) -> DataFrame:
+    """Unbroken runs of windows in which a tag is ranked, from the rows of ``popular_hashtags``.
+
+    Consecutive windows of a tag have the same distance between their number in time and
+    their number among the tag's windows, so that distance names the run.
+    """
+    nth = F.row_number().over(Window.partitionBy("tag").orderBy("window_start"))
+    runs = ranked.withColumn("run", bucket_index("window_start", slide_s) - nth)
+    return (runs.groupBy("tag", "run")
+            .agg(F.min("window_start").alias("entered_at"), F.max("window_end").alias("left_at"), F.count(F.lit(1)).alias("n_windows"),
+                 F.min("rank").alias("best_rank"), F.max("n").alias("peak_n"), F.min(F.struct(-F.col("n"), "window_start")).alias("_peak"))
+            .select("tag", "entered_at", "left_at", "n_windows", "best_rank", "peak_n", F.col("_peak.window_start").alias("peak_at")))
+
+
+def trend_episodes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each hashtag stayed in the top 10 of a minute, and when it was most used."""
+    return trend_episodes(popular_hashtags(_occurrences(spark, tables_dir), 60))
+
+
 def hourly_hashtag_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     occ = _occurrences(spark, tables_dir, ["author_id"])
     return (occ.groupBy(hour_of("created_at").alias("hour"), hashtag_word("tag").alias("word"))
