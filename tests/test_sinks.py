@@ -37,6 +37,15 @@ def test_replayed_load_leaves_table_unchanged(spark, tmp_path):
     assert rows_spark(up.read_latest(spark, path)) == before
 
 
+def test_deleted_keys_leave_the_table_once(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert up.delete_keys(spark, path, table(spark, [("a", 1, "x")]), "k") == 0
+    up.upsert(spark, path, table(spark, [("a", 1, "x"), ("b", 2, "y")]), "k", "batch", "first", ["v"])
+    gone = table(spark, [("a", 9, "z"), ("a", 9, "z"), ("c", 9, "z")])
+    assert [up.delete_keys(spark, path, gone, "k") for _ in range(2)] == [1, 0]
+    assert up.versions(spark, path) == [1, 2] and [r.k for r in up.read_latest(spark, path).collect()] == ["b"]
+
+
 def test_keyword_index_upsert_holds_each_document_once(spark, sf01):
     index = forum.keyword_index_upsert_query(spark, sf01)
     docs = forum.forum_keyword_documents_query(spark, sf01)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.session import materialize
+
 VERSION_PREFIX = "v"
 
 
@@ -81,6 +83,18 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, key: str, b
     return nxt
 
 
+def delete_keys(spark: SparkSession, table_path: str, keys: DataFrame, key: str) -> int:
+    """Write a version without the rows that ``keys`` names, if there are any; returns their number."""
+    current = read_latest(spark, table_path)
+    if current is None:
+        return 0
+    doomed = materialize(keys.select(key).distinct(), "deleted-keys")
+    n = current.join(doomed, key, "left_semi").count()
+    if n:
+        current.join(doomed, key, "left_anti").write.mode("overwrite").parquet(f"{table_path}/{VERSION_PREFIX}{versions(spark, table_path)[-1] + 1:06d}")
+    return n
+
+
 def upsert_twice(spark: SparkSession, updates: DataFrame, table_path: str, key: str, batch_col: str,
                  first_col: str, value_cols: Sequence[str]) -> DataFrame:
     """Load ``updates`` into a fresh keyed table, then replay the same load.

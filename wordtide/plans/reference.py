@@ -31,6 +31,7 @@ QUERIES: dict[str, tuple[str, dict]] = {
     "hashtag_running_counts": ("hashtag_running_counts", {}),
     "status_batches": ("status_batches", {}),
     "hashtag_burst": ("hashtag_burst", {}),
+    "index_withdrawals": ("index_withdrawals", {}),
     "keyword_backfill": ("keyword_backfill", {}),
     "trend_episodes": ("trend_episodes", {}),
     "word_list_impact": ("word_list_impact", {}),
