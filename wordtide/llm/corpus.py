@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +26,27 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_VALUE = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
 
 
+_held: dict = {}
+
+
+def held[T](key: object, make: Callable[[], T]) -> T:
+    """A large object that a worker process keeps from one task to the next, until it is asked for another."""
+    if key not in _held:
+        release()
+        _held[key] = make()
+    return _held[key]
+
+
+def release() -> None:
+    """Give back the memory that earlier tasks have left in this worker process, which may run those of any operator."""
+    if _held:
+        _held.clear()
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps freed memory otherwise
+        trim(0)
+
+
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored corpus table, spread over the task slots when it comes in too few splits."""
     return spread(spark.read.parquet(table_path(tables_dir, name)))

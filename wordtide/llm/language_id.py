@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.corpus import byte_view, corpus_table, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, release, text_slices
 
 #: Documents of each language that the model is fitted on, about, drawn by a hash of their id.
 #: A language with fewer documents is learned from all of them.
@@ -60,6 +60,7 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram and script counts of each language in this task's texts."""
+    release()
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -148,6 +149,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     names = np.array([*model.languages, "und"], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = byte_view(part.column("text"))

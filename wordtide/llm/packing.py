@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, hashed_words, held, text_slices
 from wordtide.session import materialize
 
 SEQUENCE = 2048
@@ -88,11 +87,6 @@ class WordIds:
         self.words, self.first = every[order], new_first
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def tokenized_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """Cut every row of ``docs`` (``doc_id``, ``text``) into pieces of at most ``sequence`` tokens.
 
@@ -102,7 +96,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(vocabulary)
+        words = held((WordIds, vocabulary), lambda: WordIds(vocabulary))
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, first = words.of_texts(part.column("text"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.corpus import byte_view, corpus_table, hash_filter, hashed_words, passing, text_slices
+from wordtide.llm.corpus import byte_view, corpus_table, hash_filter, hashed_words, passing, release, text_slices
 from wordtide.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -84,6 +84,7 @@ def _hashes(values: list[str]) -> np.ndarray:
 
 def _values_and_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct protected values of each text that has any, and its distinct words with letters outside them."""
+    release()
     for batch in batches:
         for part in text_slices(batch, "text"):
             found = [(i, text, own) for i, text in enumerate(part.column("text").to_pylist()) if text and (own := find_personal_data(text))]
@@ -122,6 +123,7 @@ _FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string
 
 def _scan(batches: Iterator[pa.RecordBatch], keep: list[str], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The columns to ``keep`` of each row, what ``find_personal_data`` finds in its text, and all words that the filter lets through."""
+    release()
     for batch in batches:
         for part in text_slices(batch, "text"):
             counts, base = np.zeros((len(part), 4), np.int64), []

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.corpus import byte_view, corpus_table, dealt, hash_filter, hashed_words, mix64, passing, shingle_hashes, text_slices, undealt
+from wordtide.llm.corpus import byte_view, corpus_table, dealt, hash_filter, hashed_words, mix64, passing, release, shingle_hashes, text_slices, undealt
 from wordtide.session import materialize
 
 SHINGLE = 5
@@ -53,6 +53,7 @@ def _unpacked(value: bytes) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of shingles and key of each document's set, and the set itself at its first occurrence in the batch."""
+    release()
     for batch in batches:
         seen: set[int] = set()
         for part in text_slices(batch, "text"):
@@ -80,6 +81,7 @@ def _looked_at(size: int) -> int:
 
 def _dealt(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """The smallest hashes of every set, dealt into groups by hash."""
+    release()
     for batch in batches:
         tokens, owners = [], []
         for key, value in zip(batch.column("key").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
