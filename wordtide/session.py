@@ -52,6 +52,18 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
+#: Folders that ``materialize`` has written in this process.
+written_tables: list[str] = []
+
+
+def delete_written(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``materialize`` has written in this process.  What still reads them fails."""
+    for path in [p for p in paths if p in written_tables]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        written_tables.remove(path)
+
+
 def materialize(df, name: str = "materialized"):
     """Write ``df`` as parquet under the checkpoint folder and continue from the written copy.
 
@@ -63,5 +75,6 @@ def materialize(df, name: str = "materialized"):
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    written_tables.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
