@@ -163,3 +163,12 @@ def test_live_trends_of_one_trigger_are_the_overall_top(spark, sf01):
     for length in (60, 10):
         rows = sorted((r.rank, r.tag, r.n) for r in got.where(F.col("window_seconds") == length).collect())
         assert rows == want, length
+
+
+def test_feed_stream_looks_up_ids_in_few_files(spark, tmp_path):
+    rows = [(i, T0 + dt.timedelta(hours=i % 24), T0 + dt.timedelta(days=2, seconds=i), 1, "ko", "app", "#a") for i in range(150)]  # made-up statuses
+    land(spark, rows, f"{tmp_path}/src", 5)
+    run_to_end(feed_stream.start_hashtag_feed_stream(spark, stream_of(spark, f"{tmp_path}/src"), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert len(list((tmp_path / "out-ids").rglob("*.parquet"))) <= 10
+    assert read_epochs(spark, f"{tmp_path}/out").count() == 150
+    assert max(len(feed_stream._folders_before(n)) for n in range(1000)) <= 10
