@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordtide.operators import windows as wn
+from wordtide.plans import trends
 
 START = 1_700_000_000
 
@@ -54,3 +55,9 @@ def aggregated_by_window(df):
 def test_counts_are_not_summed_up_window_by_window(spark):
     _, panes = made_up_panes(spark, 1, 2, 50)
     assert not aggregated_by_window(wn.sliding_counts(panes, 60, 2, ["tag"]))
+
+
+@pytest.mark.parametrize("length_s", [10])
+def test_rankings_are_not_summed_up_window_by_window(spark, length_s):
+    _, panes = made_up_panes(spark, 2, 2, 50)
+    assert not aggregated_by_window(trends.popular_hashtags(panes.withColumnRenamed("pane_start", "created_at"), length_s))
