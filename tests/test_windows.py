@@ -57,7 +57,7 @@ def test_counts_are_not_summed_up_window_by_window(spark):
     assert not aggregated_by_window(wn.sliding_counts(panes, 60, 2, ["tag"]))
 
 
-@pytest.mark.parametrize("length_s", [10])
+@pytest.mark.parametrize("length_s", [10, 60])
 def test_rankings_are_not_summed_up_window_by_window(spark, length_s):
     _, panes = made_up_panes(spark, 2, 2, 50)
     assert not aggregated_by_window(trends.popular_hashtags(panes.withColumnRenamed("pane_start", "created_at"), length_s))
