@@ -4,7 +4,8 @@ Two sets that similar must share some of the shingles with the smallest hashes.
 Only these are compared over the whole corpus, which leaves the few documents
 that share enough of them, in blocks that no link can cross.  Blocks are formed apart
 for each range of sizes, so that a passage that many documents share doesn't tie
-short and long ones together.  Within a block, a
+short and long ones together.  In blocks that are still large, all shingles are compared,
+which leaves only sets that share more than passages of others.  Within a block, a
 signature tree finds the links: its nodes hold the OR of their sets' bitmaps and
 the range of their sizes, and a dual traversal goes down only into pairs of nodes
 whose largest possible overlap is still enough.  Pairs that are already connected
@@ -79,14 +80,14 @@ def _looked_at(size: int) -> int:
     return size - -(-PART * size // WHOLE) + int(_least_shared(size))
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
-    """The smallest hashes of every set, dealt into groups by hash."""
+def _dealt(batches: Iterator[pa.RecordBatch], groups: int, every: bool = False) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of every set, or all of them, dealt into groups by hash."""
     release()
     for batch in batches:
         tokens, owners = [], []
         for key, value in zip(batch.column("key").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
             size = len(value) // 5
-            tokens.append(_unpacked(value[:5 * _looked_at(size)]))
+            tokens.append(_unpacked(value if every else value[:5 * _looked_at(size)]))
             owners.append(np.full(len(tokens[-1]), key, np.int64))
         if not tokens:
             continue
@@ -193,24 +194,11 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     than five words is one shingle.  A null text or one without words has no
     shingles, links with nothing and is its own component.
     """
-    groups = max(256, int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS))
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     sets = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sets, "doc_id long, n_shingles long, key long, tokens binary"), "shingle-sets")
     whole = sets.where("tokens IS NOT NULL")
-    shared = (whole.select("key", "tokens").mapInArrow(lambda batches: _dealt(batches, groups), "group int, tokens binary, owners binary")
-              .groupBy("group").applyInArrow(_shared, "token long, key long, n_sets long"))
-    # a link shares at least so many hashes that each side can leave out its most common ones
-    least = F.floor(F.lit(EXTRA) * F.ceil(F.ceil(F.col("n_shingles") * PART / WHOLE) * PART / WHOLE)).cast("int")
-    of_set = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n_sets", "token")), asc=False).alias("found"))
     sizes = whole.groupBy("key").agg(F.first("n_shingles").alias("n_shingles"))
-    kept = materialize(of_set.join(sizes, "key").where(F.size("found") > least)
-                       .select("key", "n_shingles", F.explode(F.slice("found", least + 1, F.size("found"))).alias("x"))
-                       .select("key", "n_shingles", "x.token"), "shared-shingles")
-    ranged = _in_ranges(kept)
-    # the smaller sets of a range count only beside larger ones; with their like they meet in the range below
-    first = (ranged.groupBy("token", "range").agg(F.min("node").alias("b"), F.max("node").alias("_last"), F.max("upper").alias("_upper"))
-             .where("b <> _last AND _upper").select("token", "range", "b"))
-    tied = connected_components(ranged.join(first, ["token", "range"]).select(F.col("node").alias("a"), "b").distinct())
-    blocks = materialize(tied.join(_in_ranges(sizes).select("node", "key"), "node").select(F.col("key").alias("node"), "root"), "blocks")
+    blocks = _divided(_blocks(whole, sizes, chars), whole, sizes, chars)
     # most sets are in no block; a filter of fixed size keeps these out of the join
     allowed = hash_filter(blocks.select("node"))
     members = whole.select("key", "tokens").mapInArrow(lambda batches: _allowed(batches, allowed), "key long, tokens binary")
@@ -223,6 +211,43 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             .unionByName(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
+def _blocks(whole: DataFrame, sizes: DataFrame, chars: int, every: bool = False) -> DataFrame:
+    """Sets (``node``) that can be linked, with the ``root`` of their block; linked sets meet in a block.
+
+    Looks at the smallest hashes of each set, or at ``every`` one.  ``chars`` is the length of all texts.
+    """
+    groups = max(256, int(chars // GROUP_CHARS) * (4 if every else 1))
+    shared = (whole.select("key", "tokens").mapInArrow(lambda batches: _dealt(batches, groups, every), "group int, tokens binary, owners binary")
+              .groupBy("group").applyInArrow(_shared, "token long, key long, n_sets long"))
+    # a link shares at least so many hashes that each side can leave out its most common ones
+    part = F.ceil(F.col("n_shingles") * PART / WHOLE)
+    least = (part - 1 if every else F.floor(F.lit(EXTRA) * F.ceil(part * PART / WHOLE))).cast("int")
+    of_set = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n_sets", "token")), asc=False).alias("found"))
+    kept = materialize(of_set.join(sizes, "key").where(F.size("found") > least)
+                       .select("key", "n_shingles", F.explode(F.slice("found", least + 1, F.size("found"))).alias("x"))
+                       .select("key", "n_shingles", "x.token"), "shared-shingles")
+    ranged = _in_ranges(kept)
+    # the smaller sets of a range count only beside larger ones; with their like they meet in the range below
+    first = (ranged.groupBy("token", "range").agg(F.min("node").alias("b"), F.max("node").alias("_last"), F.max("upper").alias("_upper"))
+             .where("b <> _last AND _upper").select("token", "range", "b"))
+    tied = connected_components(ranged.join(first, ["token", "range"]).select(F.col("node").alias("a"), "b").distinct())
+    return materialize(tied.join(_in_ranges(sizes).select("node", "key"), "node").select(F.col("key").alias("node"), "root"), "blocks")
+
+
+def _divided(blocks: DataFrame, whole: DataFrame, sizes: DataFrame, chars: int) -> DataFrame:
+    """The blocks, with those over ``LEAF`` sets formed anew from all hashes of their sets.
+
+    A few passages that are common in the corpus can tie any number of sets together.  Linked
+    sets share three quarters of their hashes, so they also share some of the rarest quarter.
+    """
+    large = materialize(blocks.groupBy("root").count().where(F.col("count") > LEAF).select("root"), "large-blocks")
+    if large.isEmpty():
+        return blocks
+    inside = hash_filter(blocks.join(large, "root", "left_semi").select("node"))
+    again = whole.select("key", "tokens").mapInArrow(lambda batches: _allowed(batches, inside), "key long, tokens binary")
+    return blocks.join(large, "root", "left_anti").unionByName(_blocks(again, sizes, chars, every=True))
+
+
 def _in_ranges(sets: DataFrame) -> DataFrame:
     """Each row of ``sets`` (``key``, ``n_shingles``) in two ranges of sizes: as one of the larger sets, and as a smaller one.
 
