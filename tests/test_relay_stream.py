@@ -80,3 +80,18 @@ def test_an_id_may_not_end_in_a_line_end(spark):
     from wordtide.functions.text import post_id
     rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
     assert [r[0] for r in rows.select(post_id("t")).collect()] == [12, None, None]
+
+
+def test_few_tasks_list_the_folders_of_many_batches(spark, tmp_path):
+    for batch in range(60):
+        (tmp_path / f"batch_id={batch}").mkdir()
+        (tmp_path / f"batch_id={batch}" / "a.txt").write_text("made up for the test\n")
+    context, most = spark.sparkContext, 4 * spark.sparkContext.defaultParallelism
+    context.setJobGroup("listing", "folders of batches")
+    try:
+        relay_stream.relay_lines(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("listing")]
+    tasks = [context.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= most < 60

@@ -23,7 +23,7 @@ from wordtide.operators import keywords as kw
 from wordtide.operators import listings as ls
 from wordtide.plans.forum import attach_boards
 from wordtide.plans.relay import BATCH_S, RELAY_KEYWORD_COLUMNS, relay_posts
-from wordtide.session import materialize, scratch_path
+from wordtide.session import list_folders_together, materialize, scratch_path
 from wordtide.sources.tables import read_table, spread
 from wordtide.streaming.common import (committed_epochs, epoch_path, foreach_batch_query, read_epochs, run_to_end,
                                        state_before, stream_table, write_epoch)
@@ -43,6 +43,7 @@ def write_relay_lines(values: DataFrame, folder: str) -> None:
 
 def relay_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines under ``folder`` as a stream of ``value`` and ``batch_id``.  CR and tabs stay in their line."""
+    list_folders_together(spark)
     return spark.readStream.schema("value string, batch_id bigint").option("lineSep", "\n").text(folder)
 
 
@@ -70,11 +71,12 @@ def start_relay_keywords_stream(spark: SparkSession, records: DataFrame, boards:
 
     def process(arrived: DataFrame, epoch_id: int) -> None:
         lines = spread(arrived).persist()
+        entries = ls.relay_entries(lines, boards).persist()  # posts and rejects come from the same parse
         try:
-            entries = ls.relay_entries(lines, boards)
             posts = materialize(kw.with_word_count(relay_posts(entries).select("batch_id", "source", "post_id", "title")), "relay-posts")
             write_epoch(rejected_records(lines, entries), f"{output_path}/rejects", epoch_id)
         finally:
+            entries.unpersist()
             lines.unpersist()
         prev, start, begun, since = state_before(spark, marks_path, epoch_id), None, None, None
         if prev is not None:
