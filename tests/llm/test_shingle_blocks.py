@@ -2,7 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from wordtide.llm import shingle_join
+from wordtide.llm.corpus import restored
 
 
 def test_common_passage_leaves_no_large_block(spark, monkeypatch):
@@ -41,3 +45,11 @@ def test_divided_blocks_lose_no_link(spark, monkeypatch):
     whole = rows()
     monkeypatch.setattr(shingle_join, "LEAF", 2)
     assert rows() == whole
+
+
+def test_hashes_of_a_large_batch_are_dealt_in_parts():
+    sets = [np.sort(np.random.default_rng(i).integers(0, 1 << 40, 300_000, np.uint64)) for i in range(6)]
+    batch = pa.record_batch({"key": pa.array(range(6)), "tokens": pa.array([shingle_join._packed(s) for s in sets], pa.binary())})
+    found = list(shingle_join._dealt(iter([batch]), 256, every=True))
+    sizes = [sum(len(restored(x, np.uint32)) for x in part.column("tokens").to_pylist()) for part in found]
+    assert max(sizes) <= 900_000 and sum(sizes) == 1_800_000

@@ -120,7 +120,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice holds at most ``most`` bytes of text, or a single longer text."""
+    """Cut a batch so that a slice holds at most ``most`` bytes of the column, or a single longer value."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     at = 0

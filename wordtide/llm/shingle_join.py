@@ -69,6 +69,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         seen.add(key)
                         sets[i] = _packed(tokens >> np.uint64(24))
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_shingles": pa.array(sizes), "key": pa.array(keys.view(np.int64)), "tokens": pa.array(sets, pa.binary())})
+    release()
 
 
 def _least_shared(size: np.ndarray | int) -> np.ndarray:
@@ -84,16 +85,16 @@ def _dealt(batches: Iterator[pa.RecordBatch], groups: int, every: bool = False)
     """The smallest hashes of every set, or all of them, dealt into groups by hash."""
     release()
     for batch in batches:
-        tokens, owners = [], []
-        for key, value in zip(batch.column("key").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
-            size = len(value) // 5
-            tokens.append(_unpacked(value if every else value[:5 * _looked_at(size)]))
-            owners.append(np.full(len(tokens[-1]), key, np.int64))
-        if not tokens:
-            continue
-        token, owner = np.concatenate(tokens), np.concatenate(owners)
-        # with 256 groups or more, what is left of a 40-bit hash fits into 32 bits
-        yield dealt(token % np.uint64(groups), {"tokens": (token // np.uint64(groups)).astype(np.uint32), "owners": owner})
+        for part in text_slices(batch, "tokens"):
+            tokens, owners = [], []
+            for key, value in zip(part.column("key").to_pylist(), part.column("tokens").to_pylist(), strict=True):
+                size = len(value) // 5
+                tokens.append(_unpacked(value if every else value[:5 * _looked_at(size)]))
+                owners.append(np.full(len(tokens[-1]), key, np.int64))
+            token, owner = np.concatenate(tokens), np.concatenate(owners)
+            # with 256 groups or more, what is left of a 40-bit hash fits into 32 bits
+            yield dealt(token % np.uint64(groups), {"tokens": (token // np.uint64(groups)).astype(np.uint32), "owners": owner})
+    release()
 
 
 def _shared(key: tuple, group: pa.Table) -> pa.Table:
