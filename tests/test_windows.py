@@ -63,7 +63,7 @@ def test_rankings_are_not_summed_up_window_by_window(spark, length_s):
     assert not aggregated_by_window(trends.popular_hashtags(panes.withColumnRenamed("pane_start", "created_at"), length_s))
 
 
-@pytest.mark.parametrize("length_s", [60])
+@pytest.mark.parametrize("length_s", [60, 10])
 def test_blocks_of_windows_stay_spread_over_the_tasks(spark, length_s):
     _, panes = made_up_panes(spark, 5, 2, 900)
     runs = wn.window_runs(panes, length_s, 2, ["tag"])
