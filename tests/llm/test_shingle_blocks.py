@@ -53,3 +53,18 @@ def test_hashes_of_a_large_batch_are_dealt_in_parts():
     found = list(shingle_join._dealt(iter([batch]), 256, every=True))
     sizes = [sum(len(restored(x, np.uint32)) for x in part.column("tokens").to_pylist()) for part in found]
     assert max(sizes) <= 900_000 and sum(sizes) == 1_800_000
+
+
+def test_large_blocks_are_formed_anew_in_one_python_step(spark, monkeypatch):
+    """Each further step in a task needs a worker process of its own, which stays."""
+    texts = [" ".join(f"w{i}" for i in range(40)) + f" end{k}" for k in range(12)]
+    steps, dealt = [], shingle_join._blocks
+
+    def blocks(whole, *args, **options):
+        steps.append(whole._jdf.queryExecution().executedPlan().toString().count("InArrow"))
+        return dealt(whole, *args, **options)
+
+    monkeypatch.setattr(shingle_join, "_blocks", blocks)
+    monkeypatch.setattr(shingle_join, "LEAF", 4)
+    found = shingle_join.linked_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and steps == [0, 0]

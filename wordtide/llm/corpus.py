@@ -130,6 +130,15 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iter
         at = to
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], parts: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``parts`` makes of each batch.  Neither a batch nor a part stays in the worker's memory after its turn."""
+    release()
+    for batch in batches:
+        yield from parts(batch)
+        del batch
+    release()
+
+
 def squeezed(values: np.ndarray) -> bytes:
     """The values as compressed bytes; equal places of all numbers stand together, as the high ones rarely vary."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()

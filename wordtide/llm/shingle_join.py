@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
-from wordtide.llm.corpus import byte_view, corpus_table, dealt, hash_filter, hashed_words, mix64, passing, release, shingle_hashes, text_slices, undealt
+from wordtide.llm.corpus import byte_view, corpus_table, dealt, hash_filter, hashed_words, in_parts, mix64, passing, shingle_hashes, text_slices, undealt
 from wordtide.session import materialize
 
 SHINGLE = 5
@@ -54,22 +54,24 @@ def _unpacked(value: bytes) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of shingles and key of each document's set, and the set itself at its first occurrence in the batch."""
-    release()
-    for batch in batches:
+    def sets_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for part in text_slices(batch, "text"):
-            words, _, _, first = hashed_words(*byte_view(part.column("text")))
-            sizes, keys, sets = np.zeros(len(part), np.int64), np.zeros(len(part), np.uint64), [None] * len(part)
-            for i in range(len(part)):
-                tokens = np.unique(shingle_hashes(words[first[i]:first[i + 1]], SHINGLE))
-                if len(tokens):
-                    sizes[i] = len(tokens)
-                    keys[i] = mix64(np.array([mix64(tokens).sum() + np.uint64(len(tokens))]))[0]
-                    if (key := int(keys[i])) not in seen:
-                        seen.add(key)
-                        sets[i] = _packed(tokens >> np.uint64(24))
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "n_shingles": pa.array(sizes), "key": pa.array(keys.view(np.int64)), "tokens": pa.array(sets, pa.binary())})
-    release()
+        return (_sets_of(part, seen) for part in text_slices(batch, "text"))
+    return in_parts(batches, sets_of)
+
+
+def _sets_of(part: pa.RecordBatch, seen: set[int]) -> pa.RecordBatch:
+    words, _, _, first = hashed_words(*byte_view(part.column("text")))
+    sizes, keys, sets = np.zeros(len(part), np.int64), np.zeros(len(part), np.uint64), [None] * len(part)
+    for i in range(len(part)):
+        tokens = np.unique(shingle_hashes(words[first[i]:first[i + 1]], SHINGLE))
+        if len(tokens):
+            sizes[i] = len(tokens)
+            keys[i] = mix64(np.array([mix64(tokens).sum() + np.uint64(len(tokens))]))[0]
+            if (key := int(keys[i])) not in seen:
+                seen.add(key)
+                sets[i] = _packed(tokens >> np.uint64(24))
+    return pa.record_batch({"doc_id": part.column("doc_id"), "n_shingles": pa.array(sizes), "key": pa.array(keys.view(np.int64)), "tokens": pa.array(sets, pa.binary())})
 
 
 def _least_shared(size: np.ndarray | int) -> np.ndarray:
@@ -81,20 +83,22 @@ def _looked_at(size: int) -> int:
     return size - -(-PART * size // WHOLE) + int(_least_shared(size))
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], groups: int, every: bool = False) -> Iterator[pa.RecordBatch]:
-    """The smallest hashes of every set, or all of them, dealt into groups by hash."""
-    release()
-    for batch in batches:
-        for part in text_slices(batch, "tokens"):
-            tokens, owners = [], []
-            for key, value in zip(part.column("key").to_pylist(), part.column("tokens").to_pylist(), strict=True):
-                size = len(value) // 5
-                tokens.append(_unpacked(value if every else value[:5 * _looked_at(size)]))
-                owners.append(np.full(len(tokens[-1]), key, np.int64))
-            token, owner = np.concatenate(tokens), np.concatenate(owners)
-            # with 256 groups or more, what is left of a 40-bit hash fits into 32 bits
-            yield dealt(token % np.uint64(groups), {"tokens": (token // np.uint64(groups)).astype(np.uint32), "owners": owner})
-    release()
+def _dealt(batches: Iterator[pa.RecordBatch], groups: int, every: bool = False, allowed: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of every set, or all of them, dealt into groups by hash.  With a filter, only of the sets that pass it."""
+    if allowed is not None:
+        batches = _allowed(batches, allowed)
+    return in_parts(batches, lambda batch: (_dealt_part(part, groups, every) for part in text_slices(batch, "tokens")))
+
+
+def _dealt_part(part: pa.RecordBatch, groups: int, every: bool) -> pa.RecordBatch:
+    tokens, owners = [], []
+    for key, value in zip(part.column("key").to_pylist(), part.column("tokens").to_pylist(), strict=True):
+        size = len(value) // 5
+        tokens.append(_unpacked(value if every else value[:5 * _looked_at(size)]))
+        owners.append(np.full(len(tokens[-1]), key, np.int64))
+    token, owner = np.concatenate(tokens), np.concatenate(owners)
+    # with 256 groups or more, what is left of a 40-bit hash fits into 32 bits
+    return dealt(token % np.uint64(groups), {"tokens": (token // np.uint64(groups)).astype(np.uint32), "owners": owner})
 
 
 def _shared(key: tuple, group: pa.Table) -> pa.Table:
@@ -212,13 +216,15 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             .unionByName(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
-def _blocks(whole: DataFrame, sizes: DataFrame, chars: int, every: bool = False) -> DataFrame:
+def _blocks(whole: DataFrame, sizes: DataFrame, chars: int, allowed: np.ndarray | None = None) -> DataFrame:
     """Sets (``node``) that can be linked, with the ``root`` of their block; linked sets meet in a block.
 
-    Looks at the smallest hashes of each set, or at ``every`` one.  ``chars`` is the length of all texts.
+    Looks at the smallest hashes of each set, or at every hash of those sets that pass a filter of
+    ``allowed`` ones.  ``chars`` is the length of all texts.
     """
+    every = allowed is not None
     groups = max(256, int(chars // GROUP_CHARS) * (4 if every else 1))
-    shared = (whole.select("key", "tokens").mapInArrow(lambda batches: _dealt(batches, groups, every), "group int, tokens binary, owners binary")
+    shared = (whole.select("key", "tokens").mapInArrow(lambda batches: _dealt(batches, groups, every, allowed), "group int, tokens binary, owners binary")
               .groupBy("group").applyInArrow(_shared, "token long, key long, n_sets long"))
     # a link shares at least so many hashes that each side can leave out its most common ones
     part = F.ceil(F.col("n_shingles") * PART / WHOLE)
@@ -245,8 +251,7 @@ def _divided(blocks: DataFrame, whole: DataFrame, sizes: DataFrame, chars: int)
     if large.isEmpty():
         return blocks
     inside = hash_filter(blocks.join(large, "root", "left_semi").select("node"))
-    again = whole.select("key", "tokens").mapInArrow(lambda batches: _allowed(batches, inside), "key long, tokens binary")
-    return blocks.join(large, "root", "left_anti").unionByName(_blocks(again, sizes, chars, every=True))
+    return blocks.join(large, "root", "left_anti").unionByName(_blocks(whole, sizes, chars, inside))
 
 
 def _in_ranges(sets: DataFrame) -> DataFrame:
