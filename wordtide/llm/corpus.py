@@ -181,8 +181,9 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     """
     slots = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("slot"))
     words = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for row in slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toLocalIterator():
-        words[row["at"]] = row["bits"] & (1 << 64) - 1
+    # fetched in one job; an iterator starts one for each partition
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toArrow()
+    words[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return words
 
 
